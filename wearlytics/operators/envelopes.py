@@ -31,11 +31,12 @@ def _string_field(doc: Column, name: str) -> Column:
     return F.when(_is_string(v), F.try_variant_get(doc, f"$.{name}", "string"))
 
 
-def envelope_columns(body: Column) -> dict[str, Column]:
+def envelope_columns(body: Column, wrapped: Column | None = None) -> dict[str, Column]:
     """Column expressions describing one body: readable, type, user_id,
     device_address, data (array of strings, or null when data is not an
-    array of strings)."""
-    wrapped = _wrapped(body)
+    array of strings).  ``wrapped`` is the parsed wrapper when already
+    computed."""
+    wrapped = _wrapped(body) if wrapped is None else wrapped
     doc = F.variant_get(wrapped, "$.doc", "variant")
     closed = F.try_variant_get(wrapped, f"$.{_END_KEY}", "long") == F.length(body)
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
@@ -58,10 +59,14 @@ def envelope_columns(body: Column) -> dict[str, Column]:
 def parse_envelopes(uploads: DataFrame) -> DataFrame:
     """Add envelope columns to rows of (file_name, landed_at, body).
 
-    No shuffle: every file is parsed where it was read.
+    No shuffle: every file is parsed where it was read, once (the
+    nondeterministic partition id keeps the optimizer from re-inlining the
+    parse into each use).
     """
-    cols = envelope_columns(F.col("body"))
-    return uploads.select("file_name", "landed_at", "body", *[c.alias(n) for n, c in cols.items()])
+    wrapped = uploads.select("file_name", "landed_at", "body", _wrapped(F.col("body")).alias("_parsed"),
+                             F.spark_partition_id().alias("_parse_partition"))
+    cols = envelope_columns(F.col("body"), F.col("_parsed"))
+    return wrapped.select("file_name", "landed_at", "body", *[c.alias(n) for n, c in cols.items()])
 
 
 def read_envelopes(uploads: DataFrame) -> DataFrame:

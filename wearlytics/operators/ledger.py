@@ -21,43 +21,51 @@ from wearlytics.operators.envelopes import parse_envelopes
 from wearlytics.settings import SAMPLE_TOKENS
 
 
-def full_tokens(type_col: Column) -> Column:
-    """Token count of a full sample for the envelope type (null if unknown)."""
-    expr = None
-    for name, n in SAMPLE_TOKENS.items():
-        expr = (F.when(type_col == name, F.lit(n)) if expr is None else expr.when(type_col == name, F.lit(n)))
-    return expr
+def _sample_ok(sample: Column, n_max: int, exact: bool, free_last: bool) -> Column:
+    toks = F.split(sample, " ", -1)
+    n = F.size(toks)
+    ok = (n == n_max) if exact else (n <= n_max)
+    ok = ok & iso_to_ns(F.get(toks, 0)).isNotNull()
+    for i in range(1, n_max):
+        if free_last and i == n_max - 1:
+            continue
+        ok = ok & ((n <= i) | is_decimal(F.get(toks, i)))
+    return F.coalesce(ok, F.lit(False))
 
 
-def sample_ok(sample: Column, type_col: Column) -> Column:
-    """True when one sample string is well formed for its envelope type.
+def sample_ok(sample: Column, env_type: str) -> Column:
+    """True when one sample string is well formed for envelope type
+    ``env_type``.
 
     Tokens are split on single spaces, empty tokens included.  The first is
     the recorded time; the others are decimal numbers, except the
-    accelerometer's fifth (sensibility).  A sample may be shorter than
-    full length (missing values are null), except heartbeat samples, which
-    need exactly two tokens.
+    accelerometer's fifth (sensibility).  A motion sample may be shorter
+    than full length (missing values are null); heartbeat samples need
+    exactly two tokens.  The check reads only the sample itself, so it is
+    evaluated per element without touching the file's other columns.
     """
-    toks = F.split(sample, " ", -1)
-    n = F.size(toks)
-    n_full = full_tokens(type_col)
-    is_rr = type_col == F.lit("RrInterval")
-    is_acc = type_col == F.lit("MotionAccelerometer")
-    ok = (n <= n_full) & (~is_rr | (n == 2)) & iso_to_ns(F.get(toks, 0)).isNotNull()
-    for i in range(1, 5):
-        exempt = is_acc if i == 4 else F.lit(False)
-        ok = ok & ((n <= i) | exempt | is_decimal(F.get(toks, i)))
-    return F.coalesce(ok, F.lit(False))
+    n_max = SAMPLE_TOKENS[env_type]
+    return _sample_ok(sample, n_max, exact=env_type == "RrInterval", free_last=env_type == "MotionAccelerometer")
+
+
+def _checker(env_type: str):
+    return lambda s: sample_ok(s, env_type)
+
+
+def _is_full(n_full: int):
+    return lambda s: F.size(F.split(s, " ", -1)) == n_full
 
 
 def ledger_columns(env_type: Column, user: Column, device: Column, data: Column, readable: Column) -> dict[str, Column]:
     """status, reason and n_rows for a parsed envelope."""
     fields_ok = user.isNotNull() & device.isNotNull() & env_type.isNotNull() & data.isNotNull()
     known = env_type.isin(*SAMPLE_TOKENS)
-    n_full = full_tokens(env_type)
-    samples_ok = F.forall(data, lambda s: sample_ok(s, env_type)) & (
-        (F.size(data) == 0) | F.exists(data, lambda s: F.size(F.split(s, " ", -1)) == n_full)
-    )
+    samples_ok = None
+    for name, n_full in SAMPLE_TOKENS.items():
+        all_ok = F.forall(data, _checker(name))
+        if name != "RrInterval":
+            all_ok = all_ok & ((F.size(data) == 0) | F.exists(data, _is_full(n_full)))
+        samples_ok = F.when(env_type == name, all_ok) if samples_ok is None else samples_ok.when(env_type == name, all_ok)
     reason = (
         F.when(~readable, F.lit("unreadable"))
         .when(~fields_ok, F.lit("missing_field"))
@@ -75,7 +83,10 @@ def classify_files(uploads: DataFrame) -> DataFrame:
     decoding."""
     env = parse_envelopes(uploads)
     cols = ledger_columns(F.col("type"), F.col("user_id"), F.col("device_address"), F.col("data"), F.col("readable"))
-    return env.select("*", *[c.alias(n) for n, c in cols.items()])
+    # The partition id is nondeterministic, which keeps later filters on
+    # status from being rewritten into this projection's inputs: the body
+    # is parsed once per file, not once per reference.
+    return env.select("*", *[c.alias(n) for n, c in cols.items()], F.spark_partition_id().alias("_read_partition"))
 
 
 LEDGER_COLUMNS = ["file_name", "status", "reason", "type", "user_id", "n_rows"]

@@ -116,3 +116,14 @@ def append_batch(points: DataFrame, store_path: str, batch_id: str, sort_cols: S
     path = f"{store_path}/batch_id={batch_id}"
     points.sortWithinPartitions(*sort_cols).write.mode("overwrite").parquet(path)
     return path
+
+
+def scan_signal(current: DataFrame, user: str, as_of, start_offset, end_offset) -> DataFrame:
+    """One user's points with as_of - start_offset < ts < as_of - end_offset
+    (both bounds strict; offsets are ``datetime.timedelta``).  The bounds
+    are literals, so the filter reaches the Parquet scan."""
+    import datetime as _dt
+
+    t = as_of if isinstance(as_of, _dt.datetime) else _dt.datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
+    lo, hi = t - start_offset, t - end_offset
+    return current.filter((F.col("user_id") == user) & (F.col("ts") > F.lit(lo)) & (F.col("ts") < F.lit(hi)))
