@@ -11,17 +11,17 @@ from wearlytics.operators.envelopes import read_envelopes as _read_envelopes
 from wearlytics.operators.ledger import LEDGER_COLUMNS, classify_files, write_ledger
 from wearlytics.operators.store import current_signal
 from wearlytics.operators.energy import energy_windows
-from wearlytics.plans.ingest import (IngestPaths, as_store_rows, motion_points, rr_points, run_hourly,
+from wearlytics.plans.ingest import (IngestPaths, as_store_rows, classify_batch, motion_points, rr_points, run_hourly,
                                      run_motion_job, run_rr_job)
 from wearlytics.session import work_dir
-from wearlytics.sources.tables import load
+from wearlytics.sources.tables import load, spread
 from wearlytics.functions.timefmt import utc_date
 
 FULL_BATCH = "all"
 
 
 def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "upload_files")
+    return spread(load(spark, tables_dir, "upload_files"))
 
 
 def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,9 @@ def file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ledger of every landed file (and the quarantined files
     whole) and return it."""
     root = work_dir(spark, "ledger")
-    write_ledger(classify_files(_uploads(spark, tables_dir)), f"{root}/ledger", f"{root}/quarantine", FULL_BATCH)
+    classified = classify_batch(_uploads(spark, tables_dir))
+    write_ledger(classified, f"{root}/ledger", f"{root}/quarantine", FULL_BATCH)
+    classified.unpersist()
     return spark.read.parquet(f"{root}/ledger/batch_id={FULL_BATCH}").select(*LEDGER_COLUMNS)
 
 

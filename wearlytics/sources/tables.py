@@ -27,3 +27,14 @@ def load_signal(spark: SparkSession, tables_dir: str, signal: str) -> DataFrame:
     from wearlytics.settings import SIGNAL_TABLES
 
     return load(spark, tables_dir, SIGNAL_TABLES[signal][0])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows that are expensive to process (whole upload files) over
+    every core when the scan yields fewer partitions than the cluster has
+    cores.  Large inputs already scan into many partitions and are left
+    as they are, so their bodies are not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
