@@ -15,6 +15,7 @@ def acc_frame(spark, samples, user="u1"):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+# Made-up samples (ms, x, y, z) for the test.
 WORKED = [(4000, 0, 0, 0), (4400, 3, 4, 0), (4800, 3, 4, 12), (5000, 4, 6, 14), (5500, 9, 9, 9), (5600, 9, 9, 11)]
 
 

@@ -7,6 +7,7 @@ from wearlytics.operators.quality import daily_outliers, outlier_totals_rr
 
 
 def parse(spark, messages):
+    # The log lines passed in are made up for the test.
     rows = [("a-json.log", i + 1, m) for i, m in enumerate(messages)]
     df = spark.createDataFrame(rows, "file_name string, line_no long, message string")
     return [tuple(r)[3:] for r in parse_ingest_lines(df).orderBy("line_no").collect()]

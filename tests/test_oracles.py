@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB over the same tables."""
+"""Every query with a DuckDB statement of its result matches it over the same tables."""
 
 import os
 
@@ -19,7 +19,7 @@ def query(name):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_duckdb_sql(spark, data_root, name):
     tables = os.path.join(data_root, "sf0.01")
     with open(os.path.join(SQL_DIR, name + ".sql")) as fh:
         sql = fh.read()

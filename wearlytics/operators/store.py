@@ -37,9 +37,12 @@ def current_view(points: DataFrame, value_cols: Sequence[str], key: Sequence[str
     """
     seq = seq if seq is not None else write_order("source_file", "pos")
     staged = points.withColumn("_seq", seq)
+    # ts is a function of ts_ns, so grouping by it changes nothing but lets
+    # filters on ts pass the aggregation and reach the Parquet scan.
+    group = list(key) + (["ts"] if "ts" in carry else [])
     aggs = [F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col("_seq"))).alias(v) for v in value_cols]
-    aggs += [F.max_by(F.col(c), F.col("_seq")).alias(c) for c in carry]
-    view = staged.groupBy(*key).agg(*aggs)
+    aggs += [F.max_by(F.col(c), F.col("_seq")).alias(c) for c in carry if c != "ts"]
+    view = staged.groupBy(*group).agg(*aggs)
     cols = list(key) + [c for c in carry if c == "ts"] + list(value_cols) + [c for c in carry if c != "ts"]
     return view.select(*cols)
 

@@ -50,7 +50,7 @@ def ingest_rr_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_rr_files_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Heartbeat job with the original beat-time rules."""
+    """Heartbeat job with the legacy beat-time rules of stored history."""
     return run_rr_job(_uploads(spark, tables_dir), IngestPaths(work_dir(spark, "ingest-rr-compat")), FULL_BATCH,
                       compat=True)
 
