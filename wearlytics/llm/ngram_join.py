@@ -1,7 +1,7 @@
 """Find documents whose sets of word n-grams are nearly equal, and group them.
 
-Two sets link when their Jaccard similarity reaches ``MIN_PERCENT``.  The
-join is exact and runs in three steps:
+Two sets link when their Jaccard similarity reaches a percentage.  The join is
+exact and runs in three steps:
 
 1. Candidates.  Linked sets of similar sizes differ in few n-grams.  Cut both
    by the same hash into one more part than that, and at least one part is
@@ -17,6 +17,7 @@ join is exact and runs in three steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,6 @@ from wearlytics.llm.components import components
 from wearlytics.llm.repetition import MULTIPLIER, mixed
 from wearlytics.llm.tokens import text_batches
 
-NGRAM = 3
-MIN_PERCENT = 90
 # Candidate groups above this many sets are joined part by part, every part with every other.
 MAX_GROUP = 4000
 
@@ -48,7 +47,7 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
-def ngrams(text: str | None, n: int = NGRAM) -> np.ndarray:
+def ngrams(text: str | None, n: int) -> np.ndarray:
     """Distinct hashes of a text's word n-grams, sorted.
 
     A-Z are lower-cased and words are separated by ASCII white space.  A text
@@ -67,7 +66,8 @@ def ngrams(text: str | None, n: int = NGRAM) -> np.ndarray:
     return np.unique(mixed(rolling))
 
 
-def _size_ranges(percent: int) -> np.ndarray:
+@lru_cache
+def size_ranges(percent: int) -> np.ndarray:
     """First sizes of ranges such that linked sets lie in one range or in two neighbours."""
     starts = [1]
     while starts[-1] < 1 << 40:
@@ -75,16 +75,14 @@ def _size_ranges(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-RANGES = _size_ranges(MIN_PERCENT)
-
-
-def signatures(grams: np.ndarray) -> np.ndarray:
+def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the set's parts; two linked sets that are not equal share at least one."""
-    own = int(np.searchsorted(RANGES, len(grams), side="right"))
+    starts = size_ranges(percent)
+    own = int(np.searchsorted(starts, len(grams), side="right"))
     out = []
     for size_range in (own, own + 1) if len(grams) else ():
-        largest = int(RANGES[size_range]) - 1
-        n_parts = 2 * largest * (100 - MIN_PERCENT) // (100 + MIN_PERCENT) + 1
+        largest = int(starts[size_range]) - 1
+        n_parts = 2 * largest * (100 - percent) // (100 + percent) + 1
         if n_parts > 1:
             sums = np.zeros(n_parts, dtype=np.uint64)
             np.add.at(sums, ((grams >> np.uint64(20)) % np.uint64(n_parts)).astype(np.int64), mixed(grams))
@@ -97,7 +95,7 @@ def set_key(grams: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None
 
 
-def tree_links(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
+def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Enough links between sets (by position) to connect all that are connected."""
     m = len(sets)
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -150,9 +148,11 @@ def tree_links(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> list[tuple
     return links
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Return (doc_id, n_shingles, component_id) for every input row.
 
+    Documents link when their sets of n-word shingles are ``percent`` alike.
+
     ``component_id`` is the smallest id that links lead to.  Texts without
     words link with nothing.  Rows without an id have no component and link
     nothing.  Rows that share an id are compared one by one, and the id joins
@@ -160,19 +160,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     def described(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in text_batches(frames):
-            sets = [ngrams(t) for t in frame["text"]]
+            sets = [ngrams(t, n) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                                 "node": pd.array([set_key(s) for s in sets], dtype="Int64"),
-                                "parts": [signatures(s) for s in sets]})
+                                "parts": [signatures(s, percent) for s in sets]})
 
     def with_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in text_batches(frames):
-            sets = [ngrams(t) for t in frame["text"]]
+            sets = [ngrams(t, n) for t in frame["text"]]
             same = [set_key(s) == node for s, node in zip(sets, frame["node"])]  # an id may stand for several texts
             yield frame[["node", "candidates"]].assign(grams=[s.tobytes() for s in sets])[same]
 
     def joined(frame: pd.DataFrame) -> pd.DataFrame:
-        links = tree_links([np.frombuffer(g, dtype=np.uint64) for g in frame["grams"]])
+        links = tree_links([np.frombuffer(g, dtype=np.uint64) for g in frame["grams"]], percent)
         nodes = frame["node"].to_numpy()
         return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
 

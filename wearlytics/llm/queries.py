@@ -72,7 +72,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of three-word shingles and its group of near duplicates."""
-    return near_duplicates(documents(spark, tables_dir))
+    return near_duplicates(documents(spark, tables_dir), n=3, percent=90)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
