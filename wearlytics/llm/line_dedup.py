@@ -30,8 +30,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     keyed = exploded.withColumn("line", F.btrim("line", F.lit(SPACE_CHARS))).where(F.char_length("line") >= min_chars)
     found = stored(keyed.select("id", "version", "pos", *digest_pair(lower_ascii(F.col("line")))), "line-keys")
 
-    common = (found.groupBy("key_a", "key_b").agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("owner"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    # Stored, so that the join below can split the rows of a line that very many documents hold.
+    common = stored(found.groupBy("key_a", "key_b").agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("owner"))
+                    .where(F.col("n_docs") >= min_docs).drop("n_docs"), "common-lines")
     dropped = (found.join(common, ["key_a", "key_b"]).where(F.col("id") != F.col("owner"))
                .groupBy("id", "version").agg(F.collect_set("pos").alias("gone")))
 

@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     usable = all_rows.where("doc_id is not null and node is not null")
 
     parts = usable.select("node", F.explode("parts").alias("part"))
-    met = parts.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("c")).where("b < c").drop("c")
+    # Stored, so that the join below can split the rows of a part that very many sets have.
+    met = stored(parts.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("c")).where("b < c").drop("c"), "met-parts")
     near = components(parts.join(met, "part").select(F.col("node").alias("a"), "b").where("a <> b"))
 
     chosen = usable.join(near, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("component").alias("candidates"))

@@ -14,6 +14,7 @@ from wearlytics.llm.decontaminate import contamination
 from wearlytics.llm.line_dedup import drop_repeated_lines
 from wearlytics.llm.ngram_join import near_duplicates
 from wearlytics.llm.packing import pack, token_pieces
+from wearlytics.llm.recurrent_lm import score_texts
 from wearlytics.llm.repetition import repetition
 from wearlytics.llm.secret_scan import secrets
 from wearlytics.llm.shards import assign_shards
@@ -86,3 +87,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train(docs.where(~F.col("held_out")), table(spark, tables_dir, "labels"))
     scored = docs.select("doc_id", "held_out", toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log probability under a recurrent model and under word counts.
+
+    Both learn from six sevenths of the documents; ``held_out`` marks the others.
+    """
+    docs = documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
