@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 from wearlytics.llm.common import stored
 from wearlytics.llm.tokens import text_batches
 
-HIDDEN = 24
-N_WORDS = 1500  # words with an output of their own
-N_CLASSES = 32
+HIDDEN = 16
+N_WORDS = 800  # words with an output of their own
+N_CLASSES = 24
 END, TAIL = 0, 1  # token numbers: the end of a text, and all words without an output
-STREAMS, STREAM_TOKENS, STEPS = 256, 256, 16  # training: texts side by side, and steps of backpropagation
-RATE = 0.004
+STREAMS, STREAM_TOKENS, STEPS = 1024, 128, 16  # training: texts side by side, and steps of backpropagation
+WINDOW = 64  # steps scored at a time
+RATE = 0.008
 WARM_UP_TEXTS = 2000
 # A word is looked up by the tasks themselves if it makes up this share of all tokens; so there are at most 65,536.
 FREQUENT = 1 / (1 << 16)
@@ -165,8 +166,8 @@ class Network:
         sizes, starts = sizes[order], (np.cumsum(sizes) - sizes)[order]
         tokens, total = np.concatenate(texts), np.zeros(len(texts))
         state = np.zeros((len(texts), HIDDEN), dtype=np.float32)
-        steps = np.arange(STEPS)
-        for at in range(0, sizes[0], STEPS):
+        steps = np.arange(WINDOW)
+        for at in range(0, sizes[0], WINDOW):
             n = int(np.searchsorted(-sizes, -at))  # texts that reach this window
             places = np.minimum(starts[:n] + at + steps[:, None], len(tokens) - 1)
             inside = at + steps[:, None] < sizes[:n]
@@ -282,7 +283,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     network = train_network(training, network, vocabulary)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in text_batches(frames, 10_000):
+        for frame in text_batches(frames, 2_500):
             tokens, rows = [], []
             for text in frame["text"]:
                 words, places = vocabulary.numbers(text)
