@@ -289,20 +289,20 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
                 words, places = vocabulary.numbers(text)
                 tokens.append(vocabulary.tokens(places))
                 known = places[places >= 0]
-                rare = Counter(words[i] for i in np.flatnonzero(places < 0))
+                rare = [words[i] for i in np.flatnonzero(places < 0).tolist()]
                 tail = float(vocabulary.log_counts[known[known >= vocabulary.n_own]].sum())
                 rows.append((len(words) + 1, len(known), float(vocabulary.log_counts[known].sum()) + vocabulary.end_log_count, tail,
-                             int((tokens[-1] == TAIL).sum()), [{"word": w, "n": n} for w, n in rare.items()]))
+                             int((tokens[-1] == TAIL).sum()), rare))
             out = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "log_counts", "tail_log_counts", "n_tail", "rare"])
             yield out.assign(doc_id=frame["doc_id"].astype("Int64").to_numpy(), network=network.log_probability(tokens) / np.log(10))
 
     schema = ("n_tokens long, n_frequent long, log_counts double, tail_log_counts double, n_tail long, "
-              "rare array<struct<word:binary,n:long>>, doc_id long, network double")
+              "rare array<binary>, doc_id long, network double")
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scored, schema)
                    .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = texts.select("row", F.explode("rare").alias("r")).select("row", "r.*")
+    rare = texts.select("row", F.explode("rare").alias("word"))
     found = (rare.join(counts.withColumnRenamed("n", "count").where(F.col("count") < max(1, train_tokens * FREQUENT)), "word")
-             .groupBy("row").agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare_log_counts")))
+             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")))
     both = texts.drop("rare").join(found, "row", "left").fillna(0, ["n_rare", "rare_log_counts"])
     in_tail = n_words - sum(own) + n_distinct - len(own) + 1
     return both.select(
