@@ -142,9 +142,8 @@ def train_words(toxic: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
     labels = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
     importance = np.where(labels > 0, len(words) / (2 * len(toxic)), len(words) / (2 * len(clean)))
     landmarks = toxic[:half] + clean[:half]
-    base = np.stack([features(w) for w in landmarks])
-    kernel = np.column_stack([word_scores(words, row) for row in base])
-    gram = np.column_stack([word_scores(landmarks, row) for row in base])
+    kernel = np.column_stack([word_scores(words, features(w)) for w in landmarks])
+    gram = kernel[[*range(len(toxic[:half])), *range(len(toxic), len(toxic) + len(clean[:half]))]]
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     good = values > 1e-6 * values[-1]
     to_space = vectors[:, good] / np.sqrt(values[good])
@@ -159,7 +158,7 @@ def train_words(toxic: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
         if np.allclose(new, w, atol=1e-9):
             break
         w = new
-    return (base.T @ (to_space @ w[:-1])).astype(np.float32), float(w[-1])
+    return sum(features(word) * np.float32(share) for word, share in zip(landmarks, to_space @ w[:-1])), float(w[-1])
 
 
 def fit_curve(x: np.ndarray, toxic: np.ndarray, penalty: float = 0.1) -> np.ndarray:
