@@ -29,7 +29,7 @@ class TextEncoder:
     are ordinary text.  Null is taken as an empty text.
     """
 
-    def __init__(self, path: str, cache_size: int = 700_000):
+    def __init__(self, path: str, cache_size: int = 1_500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
