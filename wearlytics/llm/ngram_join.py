@@ -22,13 +22,14 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearlytics.llm.common import stored
 from wearlytics.llm.components import components
 from wearlytics.llm.repetition import MULTIPLIER, mixed
 from wearlytics.llm.tokens import text_batches
+from wearlytics.operators.joins import lookup
 
 # Candidate groups above this many sets are joined part by part, every part with every other.
 MAX_GROUP = 4000
@@ -180,13 +181,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     all_rows = stored(docs.mapInPandas(described, "doc_id long, n_shingles long, node long, parts array<long>"), "n-gram-parts")
     usable = all_rows.where("doc_id is not null and node is not null")
 
+    # One shuffle of the signatures gives every set its link to the smallest set with the same part.
     parts = usable.select("node", F.explode("parts").alias("part"))
-    # Stored, so that the join below can split the rows of a part that very many sets have.
-    met = stored(parts.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("c")).where("b < c").drop("c"), "met-parts")
-    near = components(parts.join(met, "part").select(F.col("node").alias("a"), "b").where("a <> b"))
+    met = parts.withColumn("least", F.min("node").over(Window.partitionBy("part"))).where("node <> least")
+    near = components(met.select(F.col("node").alias("a"), F.col("least").alias("b")))
 
-    chosen = usable.join(near, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("component").alias("candidates"))
-    sets = docs.join(chosen, "doc_id").mapInPandas(with_sets, "node long, candidates long, grams binary")
+    chosen = stored(usable.join(near, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("component").alias("candidates")), "candidates")
+    sets = docs.join(lookup(chosen), "doc_id").mapInPandas(with_sets, "node long, candidates long, grams binary")
     sizes = near.groupBy(F.col("component").alias("candidates")).agg(F.ceil(F.count("*") / MAX_GROUP).cast("int").alias("n_parts"))
     own = F.pmod(F.xxhash64("node"), F.col("n_parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))

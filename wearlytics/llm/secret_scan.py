@@ -30,7 +30,7 @@ WINDOW = 20
 MIN_ENTROPY = {"hex": 3.0, "one case": 3.6, "both cases": 3.8}
 ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # a UUID
-    re.compile(r"[A-Za-z]+([/_-][A-Za-z]+)*[/_-]?"),  # words, paths and names without digits
+    re.compile(r"[/_-]?[A-Za-z]+([/_-][A-Za-z]+)*[/_-]?"),  # words, paths and names without digits
     re.compile(r"[0-9/_=+-]+"),  # numbers, dates and rulers
     re.compile(r"[A-Za-z]+[0-9]{1,4}"),  # a word with a number behind it
 ]
