@@ -119,3 +119,28 @@ def test_envelopes_and_decoding_agree_with_python(spark, sf001):
             e = env[r.file_name]
             assert (e.readable, e.type, e.user_id, e.n_samples) == (True, doc["type"], doc["user"], len(doc["data"]))
             assert counts.get(r.file_name, 0) == n
+
+
+def _body(kind, sample):
+    return json.dumps({"type": kind, "user": "u1", "device_address": "d", "data": [sample]})
+
+
+# Made-up uploads that are wrong in one place only.
+FAULTY = {
+    "text behind the object": (_body("RrInterval", "2026-03-02T10:00:00.000 800") + ',"x":1', "unreadable"),
+    "second value": (_body("RrInterval", "2026-03-02T10:00:00.000 800") + ",5", "unreadable"),
+    "closing bracket": (_body("RrInterval", "2026-03-02T10:00:00.000 800") + "]", "unreadable"),
+    "empty file": ("", "unreadable"),
+    "line break behind a number": (_body("RrInterval", "2026-03-02T10:00:00.000 800\n"), "bad_sample"),
+    "line break behind a time": (_body("MotionGyroscope", "2026-03-02T10:00:00.000\n 1 2 3"), "bad_sample"),
+    "year 9999": (_body("MotionGyroscope", "9999-01-01T00:00:00.000 1 2 3"), "bad_sample"),
+    "year 1": (_body("RrInterval", "0001-01-01T00:00:00.000 800"), "bad_sample"),
+    "endless interval": (_body("RrInterval", "2026-03-02T10:00:00.000 1e14"), "bad_sample"),
+}
+
+
+def test_one_faulty_file_is_set_aside_alone(spark):
+    rows = [(name, body) for name, (body, _) in FAULTY.items()] + [("good", _body("RrInterval", "2026-03-02T10:00:00.000 800"))]
+    uploads = spark.createDataFrame(rows, "file_name string, body string").selectExpr("file_name", "timestamp'2026-03-02 11:00:00' landed_at", "body")
+    got = {r["file_name"]: r["reason"] for r in file_ledger(uploads).collect()}
+    assert got == {**{name: reason for name, (_, reason) in FAULTY.items()}, "good": None}

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Recorded sample times: ISO-8601 date and time, optional 1-9 fraction digits.
-ISO_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+ISO_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -29,13 +29,14 @@ def iso_to_ns(text: Column) -> Column:
     """Nanoseconds since the epoch for ``yyyy-MM-ddTHH:mm:ss[.f]`` read as UTC.
 
     Null when the text does not have that shape or a field is out of range
-    (month 13, February 30, hour 24, second 60).  Independent of the
+    (month 13, February 30, hour 24, second 60), or when a long cannot
+    hold the nanoseconds (before 1677 or after 2262).  Independent of the
     session time zone.
     """
     whole = F.substring(text, 1, 19)
     seconds = F.unix_seconds(F.try_to_timestamp(F.concat(whole, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
     fraction = F.rpad(F.regexp_extract(text, r"\.([0-9]{1,9})$", 1), 9, "0")
-    value = seconds * F.lit(1_000_000_000) + fraction.cast("long")
+    value = F.try_add(F.try_multiply(seconds, F.lit(1_000_000_000)), fraction.cast("long"))
     return F.when(text.rlike(ISO_TIME_RE), value)
 
 

@@ -3,9 +3,9 @@
 An envelope is ``{"type", "user", "device_address", "data": [samples]}``.
 A file is readable only when its body, ignoring outer white space, is
 exactly one strict JSON object.  Spark's JSON parser skips text after the
-first value, so the body is parsed inside a wrapper object whose closing
-member carries the body's length: trailing junk breaks the wrapper and an
-early close loses the member, so both read as unreadable.  Parsing yields
+first value, so the body is parsed as the first of two elements of an array:
+anything after the object breaks the array or changes its length, so it reads
+as unreadable.  Parsing yields
 a VARIANT, whose per-field types tell a JSON string from a number.
 """
 
@@ -14,12 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_KEY = "__wearlytics_body_length__"
-
-
 def _wrapped(body: Column) -> Column:
-    text = F.concat(F.lit('{"doc":'), body, F.lit(f',"{_END_KEY}":'), F.length(body).cast("string"), F.lit("}"))
-    return F.try_parse_json(text)
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
 
 
 def _is_string(v: Column) -> Column:
@@ -37,8 +33,8 @@ def envelope_columns(body: Column, wrapped: Column | None = None) -> dict[str, C
     array of strings).  ``wrapped`` is the parsed wrapper when already
     computed."""
     wrapped = _wrapped(body) if wrapped is None else wrapped
-    doc = F.variant_get(wrapped, "$.doc", "variant")
-    closed = F.try_variant_get(wrapped, f"$.{_END_KEY}", "long") == F.length(body)
+    doc = F.variant_get(wrapped, "$[0]", "variant")
+    closed = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     readable = F.coalesce(closed & is_object, F.lit(False))
     data_v = F.variant_get(doc, "$.data", "variant")

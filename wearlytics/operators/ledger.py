@@ -15,12 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearlytics.functions.numeric import is_decimal
+from wearlytics.functions.numeric import is_decimal, to_double
 from wearlytics.functions.timefmt import iso_to_ns
 from wearlytics.operators.envelopes import parse_envelopes
 from wearlytics.settings import SAMPLE_TOKENS
 
 
+# Heartbeat intervals from here on (some 30 years) are no intervals, and their sums would not fit a long of nanoseconds.
+MAX_INTERVAL_MS = 1e12
+
+
 def _sample_ok(sample: Column, n_max: int, exact: bool, free_last: bool) -> Column:
     toks = F.split(sample, " ", -1)
     n = F.size(toks)
@@ -30,6 +34,8 @@ def _sample_ok(sample: Column, n_max: int, exact: bool, free_last: bool) -> Colu
         if free_last and i == n_max - 1:
             continue
         ok = ok & ((n <= i) | is_decimal(F.get(toks, i)))
+    if exact:
+        ok = ok & (F.abs(to_double(F.get(toks, 1))) < MAX_INTERVAL_MS)
     return F.coalesce(ok, F.lit(False))
 
 

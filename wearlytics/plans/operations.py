@@ -89,5 +89,5 @@ def container_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_container_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write container log events into daily indexes and report each index."""
     out = work_dir(spark, "container-indexes")
-    c.write_indexes(load(spark, tables_dir, "container_logs"), out)
+    c.write_indexes(load(spark, tables_dir, "container_logs"), out, "all")
     return c.index_report(spark.read.parquet(out))
