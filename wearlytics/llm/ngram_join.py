@@ -4,8 +4,7 @@ Two sets link when their Jaccard similarity reaches a percentage.  The join is
 exact and runs in three steps:
 
 1. Candidates.  Linked sets of similar sizes differ in few n-grams.  Cut both
-   by the same hash into one more part than that, and at least one part is
-   equal.  Sets that share a part's signature become candidates; documents
+   by the same hash into more parts than that, and at least one part is equal.  Sets that share a part's signature become candidates; documents
    that only share a popular passage do not.
 2. Verification.  Each group of candidates is joined in a prefix tree: sets are
    written in one global order, common n-grams first, so that similar sets
@@ -33,6 +32,8 @@ from wearlytics.operators.joins import lookup
 
 # Candidate groups above this many sets are joined part by part, every part with every other.
 MAX_GROUP = 4000
+# Times a set is cut at most; in the last, empty parts count like others (needed by some sets in a million).
+CUTS = 5
 
 
 class WordHashes(dict):
@@ -77,17 +78,36 @@ def size_ranges(percent: int) -> np.ndarray:
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's parts; two linked sets that are not equal share at least one."""
+    """Hashes of the set's parts; two linked sets that are not equal share at least one.
+
+    A set cut into more parts than the n-grams by which it can differ from a
+    linked one has some ``equal`` parts with it.  Parts of one n-gram or none
+    are equal in many unrelated sets too, so they get no hash.  A set with so
+    many of them that they could be all its equal parts is cut again by another
+    hash, as is every set that it could miss.
+    """
     starts = size_ranges(percent)
     own = int(np.searchsorted(starts, len(grams), side="right"))
     out = []
     for size_range in (own, own + 1) if len(grams) else ():
         largest = int(starts[size_range]) - 1
-        n_parts = 2 * largest * (100 - percent) // (100 + percent) + 1
-        if n_parts > 1:
+        most = 2 * largest * (100 - percent) // (100 + percent)
+        differ = (len(grams) + min(largest, len(grams) * 100 // percent)) * (100 - percent) // (100 + percent)
+        for cut in range(CUTS if most else 0):
+            n_parts = most + (1 + most // 4) * max(cut, 1)
+            hashes = mixed(grams + np.uint64(cut))
+            part = ((hashes >> np.uint64(20)) % np.uint64(n_parts)).astype(np.int64)
             sums = np.zeros(n_parts, dtype=np.uint64)
-            np.add.at(sums, ((grams >> np.uint64(20)) % np.uint64(n_parts)).astype(np.int64), mixed(grams))
-            out.append(mixed(sums + mixed(np.arange(n_parts, dtype=np.uint64) + np.uint64(size_range << 32))))
+            np.add.at(sums, part, hashes)
+            names = np.arange(n_parts, dtype=np.uint64) + np.uint64((cut << 48) + (size_range << 32))
+            telling = np.bincount(part, minlength=n_parts) >= (2 if cut == 0 else 1)
+            equal = n_parts - differ
+            done = n_parts - telling.sum() < equal
+            if not done and cut == CUTS - 1:
+                telling[:] = True
+            out.append(mixed(sums + mixed(names))[telling])
+            if done:
+                break
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, dtype=np.int64)
 
 
