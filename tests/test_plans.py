@@ -28,6 +28,12 @@ def test_upload_parsing_stays_in_the_jvm(spark, sf001):
     assert "EvalPython" not in plan
 
 
+@pytest.mark.parametrize("report", [ingestion.decode_samples, ingestion.upload_latency])
+def test_uploads_are_parsed_once(spark, sf001, report):
+    plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") == 1
+
+
 def test_scan_filters_reach_parquet(spark, sf001):
     cur = current_signal(load(spark, sf001, "accelerometer"), "accelerometer")
     as_of = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)

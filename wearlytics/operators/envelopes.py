@@ -52,17 +52,23 @@ def envelope_columns(body: Column, wrapped: Column | None = None) -> dict[str, C
     }
 
 
+def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add costly columns that later uses read and never compute again.
+
+    The optimizer copies plain expressions into each place that uses them, but
+    not the output of a generator; this one gives a single row per row.
+    """
+    values = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def parse_envelopes(uploads: DataFrame) -> DataFrame:
     """Add envelope columns to rows of (file_name, landed_at, body).
 
-    No shuffle: every file is parsed where it was read, once (the
-    nondeterministic partition id keeps the optimizer from re-inlining the
-    parse into each use).
+    No shuffle: every file is parsed where it was read, once.
     """
-    wrapped = uploads.select("file_name", "landed_at", "body", _wrapped(F.col("body")).alias("_parsed"),
-                             F.spark_partition_id().alias("_parse_partition"))
-    cols = envelope_columns(F.col("body"), F.col("_parsed"))
-    return wrapped.select("file_name", "landed_at", "body", *[c.alias(n) for n, c in cols.items()])
+    wrapped = computed_once(uploads.select("file_name", "landed_at", "body"), {"_parsed": _wrapped(F.col("body"))})
+    return computed_once(wrapped, envelope_columns(F.col("body"), F.col("_parsed"))).drop("_parsed")
 
 
 def read_envelopes(uploads: DataFrame) -> DataFrame:

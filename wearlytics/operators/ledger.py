@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wearlytics.functions.numeric import is_decimal, to_double
 from wearlytics.functions.timefmt import iso_to_ns
-from wearlytics.operators.envelopes import parse_envelopes
+from wearlytics.operators.envelopes import computed_once, parse_envelopes
 from wearlytics.settings import SAMPLE_TOKENS
 
 
@@ -89,10 +89,7 @@ def classify_files(uploads: DataFrame) -> DataFrame:
     decoding."""
     env = parse_envelopes(uploads)
     cols = ledger_columns(F.col("type"), F.col("user_id"), F.col("device_address"), F.col("data"), F.col("readable"))
-    # The partition id is nondeterministic, which keeps later filters on
-    # status from being rewritten into this projection's inputs: the body
-    # is parsed once per file, not once per reference.
-    return env.select("*", *[c.alias(n) for n, c in cols.items()], F.spark_partition_id().alias("_read_partition"))
+    return computed_once(env, cols)
 
 
 LEDGER_COLUMNS = ["file_name", "status", "reason", "type", "user_id", "n_rows"]
