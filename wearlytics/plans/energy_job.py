@@ -1,15 +1,17 @@
 """Daily energy job: bring every user's stored energy up to date.
 
-The energy store holds published windows keyed by (user_id, width,
-window_end).  It is versioned: each run reads the latest committed
-version and writes a new one, never the folder it reads, so a stopped
-run leaves the store as it was and a rerun computes the same rows.
-
-Per user the job resumes at the start of the minute holding the last
-stored 5-second window (or at the first sample), reads half a second
-further back for predecessors, recomputes every window from there, and
-replaces the stored windows it covers.  Windows before the restart are
-complete, so the result equals a full recomputation.
+The store remembers how many writes of each user and day its energy was
+computed from.  Points are only ever added, so a day whose count differs has
+new points, whether they are recent, landed late or correct earlier ones.  The
+job recomputes those days of those users (and the day after, whose first step
+may start from the last sample before midnight), so the result always equals a
+full recomputation.
+
+Layout: ``windows/v=<run>/day=<day>`` holds a touched day's windows of all
+users, ``coverage/v=<run>`` the write counts of the touched days.  A day's
+latest covered run is its current one.  Coverage is written last and commits
+the run: a stopped run leaves the store as it was, and the next one writes the
+same run again.  A run without new points writes nothing.
 """
 
 from __future__ import annotations
@@ -19,59 +21,90 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlytics.operators.energy import energy_windows, resume_points
-from wearlytics.operators.store import current_signal
+from wearlytics.functions.timefmt import utc_date
+from wearlytics.operators.energy import energy_windows, window_start
+from wearlytics.operators.joins import lookup
 from wearlytics.settings import MAX_STEP_GAP_NS
 from wearlytics.sources import fs
 
 ENERGY_COLUMNS = ["user_id", "width", "window_end", "n_steps", "energy"]
 ENERGY_SCHEMA = "user_id string, width string, window_end timestamp, n_steps long, energy double"
+COVERAGE_SCHEMA = "user_id string, day date, n_writes long"
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    out = []
-    for name in fs.list_dirs(spark, store):
-        if name.startswith("v=") and fs.exists(spark, os.path.join(store, name, "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _committed_runs(spark: SparkSession, store: str) -> list[int]:
+    folder = os.path.join(store, "coverage")
+    return sorted(int(name[2:]) for name in fs.list_dirs(spark, folder)
+                  if name.startswith("v=") and fs.exists(spark, os.path.join(folder, name, "_SUCCESS")))
+
+
+def _coverage(spark: SparkSession, store: str) -> DataFrame:
+    """Write counts by user and day, with the run ``v`` that last touched the day."""
+    folder = os.path.join(store, "coverage")
+    runs = [os.path.join(folder, f"v={v}") for v in _committed_runs(spark, store)]
+    if not runs:
+        return spark.createDataFrame([], COVERAGE_SCHEMA + ", v int")
+    rows = spark.read.schema(COVERAGE_SCHEMA + ", v int").option("basePath", folder).parquet(*runs)
+    return rows.join(lookup(rows.groupBy("day").agg(F.max("v").alias("v"))), ["day", "v"], "left_semi")
+
+
+def _stored_windows(spark: SparkSession, store: str) -> DataFrame:
+    """Current windows with the ``day`` in which they start."""
+    folder = os.path.join(store, "windows")
+    if not _committed_runs(spark, store):
+        return spark.createDataFrame([], ENERGY_SCHEMA + ", day date")
+    rows = spark.read.schema(ENERGY_SCHEMA + ", v int, day date").parquet(folder)
+    return rows.join(lookup(_coverage(spark, store).select("day", "v").distinct()), ["day", "v"], "left_semi").drop("v")
 
 
 def read_energy_store(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed version of an energy store (empty if none)."""
-    versions = _versions(spark, store)
-    if not versions:
-        return spark.createDataFrame([], ENERGY_SCHEMA)
-    return spark.read.parquet(os.path.join(store, f"v={versions[-1]}")).select(*ENERGY_COLUMNS)
-
-
-def write_energy_version(spark: SparkSession, windows: DataFrame, store: str) -> str:
-    """Commit ``windows`` as the next version of the store."""
-    versions = _versions(spark, store)
-    path = os.path.join(store, f"v={(versions[-1] + 1) if versions else 0}")
-    windows.select(*ENERGY_COLUMNS).sortWithinPartitions("user_id", "width", "window_end") \
-        .write.mode("overwrite").parquet(path)
-    return path
-
-
-def refreshed_windows(acc_points: DataFrame, stored: DataFrame, as_of, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
-    """The store after bringing it up to date with ``acc_points`` (stored
-    accelerometer writes), as a DataFrame."""
-    current = current_signal(acc_points, "accelerometer")
-    resume = resume_points(current, stored, as_of).select("user_id", "restart_ts")
-    from_ts = F.timestamp_micros(F.unix_micros("restart_ts") - F.lit(max_gap_ns // 1000))
-    # Per-user resume rows are few (one per user); the points keep their
-    # own partitioning and meet them in a join the planner sizes at run time.
-    pending = acc_points.join(resume.select("user_id", from_ts.alias("_from")), "user_id") \
-        .filter(F.col("ts") >= F.col("_from")).drop("_from")
-    fresh = energy_windows(pending, max_gap_ns=max_gap_ns).join(resume, "user_id") \
-        .filter(F.col("window_end") > F.col("restart_ts"))
-    kept = stored.join(resume, "user_id").filter(F.col("window_end") <= F.col("restart_ts"))
-    return kept.select(*ENERGY_COLUMNS).unionByName(fresh.select(*ENERGY_COLUMNS))
-
-
-def refresh_energy(spark: SparkSession, acc_points: DataFrame, store: str, as_of,
-                   max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
-    """Run the energy job once and return the committed store."""
-    stored = read_energy_store(spark, store)
-    path = write_energy_version(spark, refreshed_windows(acc_points, stored, as_of, max_gap_ns), store)
-    return spark.read.parquet(path).select(*ENERGY_COLUMNS)
+    """The current windows of an energy store (none if it is new)."""
+    return _stored_windows(spark, store).select(*ENERGY_COLUMNS)
+
+
+def recomputed_windows(acc_points: DataFrame, days: DataFrame, first_day, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
+    """Energy windows, with their ``day``, of the (user_id, day) rows in ``days``.
+
+    ``first_day`` is the earliest of them; as a literal it bounds the scan.
+    """
+    gap_us = max_gap_ns // 1000
+    midnight = F.timestamp_micros(F.unix_micros(F.lit(first_day).cast("timestamp")) - F.lit(gap_us))
+    # A day's samples, and those at the end of the day before from which its first step may start.
+    wanted = days.select("user_id", F.explode(F.array(
+        F.struct(F.col("day").alias("_day"), F.lit(True).alias("whole")),
+        F.struct(F.date_sub("day", 1).alias("_day"), F.lit(False).alias("whole")))).alias("d")) \
+        .groupBy("user_id", "d._day").agg(F.max("d.whole").alias("_whole"))
+    at_end = utc_date(F.timestamp_micros(F.unix_micros("ts") + F.lit(gap_us))) > F.col("_day")
+    samples = acc_points.where(F.col("ts") >= midnight).withColumn("_day", utc_date(F.col("ts"))) \
+        .join(lookup(wanted), ["user_id", "_day"]).where(F.col("_whole") | at_end).drop("_day", "_whole")
+    windows = energy_windows(samples, max_gap_ns=max_gap_ns)
+    return windows.withColumn("day", utc_date(window_start(F.col("width"), F.col("window_end")))) \
+        .join(lookup(days), ["user_id", "day"], "left_semi")
+
+
+def refresh_energy(spark: SparkSession, acc_points: DataFrame, store: str, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
+    """Run the energy job once over all stored accelerometer writes and return the store."""
+    runs = _committed_runs(spark, store)
+    run = f"v={runs[-1] + 1 if runs else 0}"
+    covered = _coverage(spark, store).select("user_id", "day", F.col("n_writes").alias("_covered"))
+
+    counts = acc_points.groupBy("user_id", utc_date(F.col("ts")).alias("day")).agg(F.count("*").alias("n_writes"))
+    counts_path = os.path.join(store, "counts", run)
+    counts.write.mode("overwrite").parquet(counts_path)
+    counts = spark.read.schema(COVERAGE_SCHEMA).parquet(counts_path)
+
+    changed = counts.join(covered, ["user_id", "day"], "left").where(~F.col("n_writes").eqNullSafe(F.col("_covered")))
+    days = changed.select("user_id", F.explode(F.array("day", F.date_add("day", 1))).alias("day")).distinct() \
+        .join(counts, ["user_id", "day"], "left_semi")
+    first_day = days.agg(F.min("day")).first()[0]
+    if first_day is None:
+        return read_energy_store(spark, store)
+
+    touched = lookup(days.select("day").distinct())
+    kept = _stored_windows(spark, store).join(touched, "day", "left_semi").join(days, ["user_id", "day"], "left_anti")
+    fresh = recomputed_windows(acc_points, days, first_day, max_gap_ns)
+    columns = [*ENERGY_COLUMNS, "day"]
+    kept.select(columns).unionByName(fresh.select(columns)).hint("rebalance", "day") \
+        .write.mode("overwrite").partitionBy("day").parquet(os.path.join(store, "windows", run))
+    counts.join(touched, "day", "left_semi").write.mode("overwrite").parquet(os.path.join(store, "coverage", run))
+    return read_energy_store(spark, store)
