@@ -2,7 +2,13 @@
 
 from wearlytics.operators.containers import write_indexes
 from wearlytics.operators.ingest_log import parse_ingest_lines
-from wearlytics.streaming.sources import run_to_end, table_stream
+from wearlytics.operators.ledger import file_ledger
+from wearlytics.operators.store import batch_order, current_signal
+from wearlytics.plans.ingest import IngestPaths
+from wearlytics.plans.ingestion import merge_accelerometer
+from wearlytics.sources.landing import read_upload_dir
+from wearlytics.sources.tables import load
+from wearlytics.streaming.sources import read_days, run_to_end, table_stream, write_days
 
 
 def test_index_batches_add_up(spark, tmp_path):
@@ -29,3 +35,32 @@ def test_overlong_line_numbers_give_no_time(spark):
     lines = [f"Mar {many} 2026, 10:00:00.123 : monitoring-rri-input : 5", f"Mar 05 2026, 10:00:{many} : monitoring-rri-input : {many}"]
     rows = spark.createDataFrame([("a-json.log", i, m) for i, m in enumerate(lines)], "file_name string, line_no long, message string")
     assert [(r["parsed"], r["ts"]) for r in parse_ingest_lines(rows).collect()] == [(True, None)] * 2
+
+
+def test_merging_a_batch_again_changes_nothing(spark, sf001, tmp_path):
+    uploads, stored = load(spark, sf001, "upload_files").limit(60), load(spark, sf001, "accelerometer").limit(500)
+    paths = IngestPaths(str(tmp_path / "store"))
+    views = []
+    for batch in ("2026-03-02T10", "2026-03-02T11", "2026-03-02T10"):
+        writes = merge_accelerometer(uploads, stored, paths, batch)
+        views.append(sorted(current_signal(writes, "accelerometer", seq=batch_order()).collect(), key=str))
+    assert len(views[0]) > 500 and views[0] == views[1] == views[2]
+
+
+def test_empty_uploads_are_quarantined(spark, tmp_path):
+    (tmp_path / "u1_RrInterval_1.json").write_text("{}")
+    (tmp_path / "u1_RrInterval_2.json").touch()
+    (tmp_path / "notes.txt").touch()
+    rows = file_ledger(read_upload_dir(spark, str(tmp_path))).collect()
+    assert sorted((r.file_name, r.reason) for r in rows) == [("u1_RrInterval_1.json", "missing_field"), ("u1_RrInterval_2.json", "unreadable")]
+
+
+def test_day_logs_read_only_the_days_asked_for(spark, tmp_path):
+    root = str(tmp_path / "log")
+    rows = spark.range(6).selectExpr("id", "date_add(date'2026-03-02', cast(id % 3 as int)) as day")
+    for epoch in (0, 1, 1):
+        write_days(rows, root, epoch)
+    got = read_days(spark, root, "id long", ["2026-03-03", "2026-04-01"], before=2)
+    assert sorted((r.id, r.epoch) for r in got.collect()) == [(1, 0), (1, 1), (4, 0), (4, 1)]
+    assert all("day=2026-03-03" in f for f in got.inputFiles())
+    assert read_days(spark, root, "id long", ["2026-03-03"], before=1).count() == 2

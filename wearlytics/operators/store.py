@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearlytics.functions.timefmt import floor_div
@@ -121,6 +121,21 @@ def append_batch(points: DataFrame, store_path: str, batch_id: str, sort_cols: S
     return path
 
 
+def read_writes(spark: SparkSession, store_path: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Every write in the store's batch folders, with its ``batch_id``.
+
+    ``earlier`` holds writes from before the first batch, such as an imported
+    table; their ``batch_id`` is empty.
+    """
+    writes = spark.read.parquet(store_path).withColumn("batch_id", F.col("batch_id").cast("string"))
+    return writes if earlier is None else earlier.withColumn("batch_id", F.lit("")).unionByName(writes)
+
+
+def batch_order() -> Column:
+    """Write order across batches: by batch id, so ids should sort by time."""
+    return write_order("batch_id", "source_file", "pos")
+
+
 def scan_signal(current: DataFrame, user: str, as_of, start_offset, end_offset) -> DataFrame:
     """One user's points with as_of - start_offset < ts < as_of - end_offset
     (both bounds strict; offsets are ``datetime.timedelta``).  The bounds

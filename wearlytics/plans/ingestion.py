@@ -9,7 +9,7 @@ from wearlytics.operators import uploads as up
 from wearlytics.operators.decode import SAMPLE_COLUMNS, decode_samples as _decode
 from wearlytics.operators.envelopes import read_envelopes as _read_envelopes
 from wearlytics.operators.ledger import LEDGER_COLUMNS, classify_files, write_ledger
-from wearlytics.operators.store import current_signal
+from wearlytics.operators.store import batch_order, current_signal, read_writes
 from wearlytics.operators.energy import energy_windows
 from wearlytics.plans.ingest import (IngestPaths, as_store_rows, classify_batch, motion_points, rr_points, run_hourly,
                                      run_motion_job, run_rr_job)
@@ -104,25 +104,24 @@ def rr_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("is_anchor").alias("n_segments"), F.count(F.lit(1)).alias("n_samples"))
 
 
+def merge_accelerometer(uploads: DataFrame, stored: DataFrame, paths: IngestPaths, batch_id: str) -> DataFrame:
+    """Add the accelerometer points of landed files to the store under
+    ``paths`` and return all writes, ``stored`` ones first.  Merging a batch
+    again replaces it."""
+    run_motion_job(uploads, paths, batch_id)
+    return read_writes(uploads.sparkSession, paths.store["accelerometer"], stored)
+
+
 def _merged_accelerometer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored accelerometer writes followed by the accelerometer points of
-    the landed files, written as a new store batch; ``_batch`` orders the
-    writes."""
-    stored = load(spark, tables_dir, "accelerometer")
-    paths = IngestPaths(work_dir(spark, "merge"))
-    run_motion_job(_uploads(spark, tables_dir), paths, FULL_BATCH)
-    new = spark.read.parquet(f"{paths.store['accelerometer']}/batch_id={FULL_BATCH}")
-    return stored.withColumn("_batch", F.lit(0)).unionByName(new.withColumn("_batch", F.lit(1)))
+    return merge_accelerometer(_uploads(spark, tables_dir), load(spark, tables_dir, "accelerometer"),
+                               IngestPaths(work_dir(spark, "merge")), FULL_BATCH)
 
 
 def merge_uploads_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current accelerometer view after upserting the newly landed files."""
-    writes = _merged_accelerometer(spark, tables_dir)
-    seq = F.struct("_batch", "source_file", "pos")
-    return current_signal(writes, "accelerometer", seq=seq)
+    return current_signal(_merged_accelerometer(spark, tables_dir), "accelerometer", seq=batch_order())
 
 
 def energy_with_new_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy windows over the store after merging the newly landed files."""
-    writes = _merged_accelerometer(spark, tables_dir)
-    return energy_windows(writes, seq=F.struct("_batch", "source_file", "pos"))
+    return energy_windows(_merged_accelerometer(spark, tables_dir), seq=batch_order())

@@ -3,8 +3,8 @@
 Uploads are read whole, one row per file, so a file is accepted or
 rejected as a unit.  The output has the schema of the ``upload_files``
 table: ``file_name``, ``landed_at`` (the file's modification time) and
-``body``.  Zero-byte files give a row with an empty body rather than
-vanishing, because the whole-text reader keeps them.
+``body``.  Spark's readers pass over zero-byte files, so these are taken
+from the folder's listing and give a row with an empty body.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearlytics.sources import fs
+
 UPLOAD_SCHEMA = "file_name string, landed_at timestamp, body string"
 LOG_LINE_SCHEMA = "file_name string, line_no long, message string"
 
@@ -27,16 +29,22 @@ def read_upload_dir(spark: SparkSession, path: str, glob: str = "*.json", stream
     """Landed upload files of a folder as (file_name, landed_at, body).
 
     With ``streaming=True`` the folder is read as a file stream: each new
-    file is consumed once.  ``glob`` selects file names, for example
+    file is consumed once, but files without a byte are passed over; a batch
+    read of the folder reports those.  ``glob`` selects file names, for example
     ``"*RrInterval*"`` for heartbeat files only.
     """
     reader = spark.readStream if streaming else spark.read
     raw = _whole_files(reader, path, glob)
-    return raw.select(
+    files = raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
+    empty = [] if streaming else fs.empty_files(spark, path, glob)
+    if not empty:
+        return files
+    rows = spark.createDataFrame(empty, "file_name string, ms long")
+    return files.unionByName(rows.select("file_name", F.timestamp_millis("ms").alias("landed_at"), F.lit("").alias("body")))
 
 
 def read_log_dir(spark: SparkSession, path: str, glob: str = "*-json.log") -> DataFrame:

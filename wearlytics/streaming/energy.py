@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from wearlytics.functions.timefmt import floor_div, utc_date
 from wearlytics.operators.energy import PART_NS, energy_windows, partitioned_samples, steps_from_partitioned
 from wearlytics.settings import MAX_STEP_GAP_NS, NS_PER_DAY
-from wearlytics.streaming.sources import latest_by_key, read_epochs, write_epoch
+from wearlytics.streaming.sources import days_in, latest_by_key, read_days, read_epochs, write_days, write_epoch
 
 ACC_SCHEMA = ("user_id string, device_address string, ts timestamp, ts_ns long, x_acm double, y_acm double, "
-              "z_acm double, sensibility string, source_file string, pos int, day date")
+              "z_acm double, sensibility string, source_file string, pos int")
 WINDOW_SCHEMA = "user_id string, _part long, width string, window_end timestamp, n_steps long, energy double"
 TOUCH_SCHEMA = "user_id string, _part long"
 
@@ -42,18 +42,15 @@ def energy_stream(acc: DataFrame, out: str, checkpoint: str, max_gap_ns: int = M
 
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        write_epoch(batch.withColumn("day", utc_date(F.col("ts"))), raw_log, epoch)
-        new = spark.read.parquet(os.path.join(raw_log, f"epoch={epoch}"))
-        touched = _touched(new, max_gap_ns)
-        write_epoch(touched, touch_log, epoch)
+        write_days(batch.withColumn("day", utc_date(F.col("ts"))), raw_log, epoch)
+        write_epoch(_touched(batch, max_gap_ns), touch_log, epoch)
         touched = spark.read.parquet(os.path.join(touch_log, f"epoch={epoch}"))
         # Days holding the touched minutes and their half second of look-back.
         start_ns = F.col("_part") * F.lit(PART_NS)
         days = touched.select(F.explode(F.array(floor_div(start_ns, NS_PER_DAY),
                                                 floor_div(start_ns - F.lit(max_gap_ns), NS_PER_DAY))).alias("_d")) \
-            .distinct().select(F.date_from_unix_date(F.col("_d").cast("int")).alias("day"))
-        writes = read_epochs(spark, raw_log, ACC_SCHEMA.replace(", day date", ""), before=epoch + 1)
-        writes = writes.join(days, "day", "left_semi")
+            .select(F.date_from_unix_date(F.col("_d").cast("int")).alias("day"))
+        writes = read_days(spark, raw_log, ACC_SCHEMA, days_in(days), before=epoch + 1)
         # Writes of a key are ordered by (source_file, pos), as in the store's
         # current view, whatever order they arrived in.
         samples = partitioned_samples(writes, max_gap_ns).join(touched, ["user_id", "_part"], "left_semi")

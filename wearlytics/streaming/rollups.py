@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from wearlytics.functions.timefmt import utc_date
 from wearlytics.operators.quality import NUMERIC_FIELDS
-from wearlytics.streaming.sources import read_epochs, write_epoch
+from wearlytics.streaming.sources import days_in, read_days, read_epochs, write_days, write_epoch
 
-KEY_SCHEMA = "user_id string, device_address string, ts_ns long, field string, day date"
+KEY_SCHEMA = "user_id string, device_address string, ts_ns long, field string"
 COUNT_SCHEMA = "user_id string, day date, field string, n long"
 
 
@@ -45,12 +45,11 @@ def daily_counts_stream(streams: dict[str, DataFrame], out: str, checkpoint: str
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         new = batch.dropDuplicates(["user_id", "device_address", "ts_ns", "field"])
-        seen = read_epochs(spark, key_log, KEY_SCHEMA, before=epoch).drop("epoch")
-        days = new.select("day").distinct()
-        seen = seen.join(days, "day", "left_semi")
+        days = days_in(batch)
+        seen = read_days(spark, key_log, KEY_SCHEMA, days, before=epoch)
         fresh = new.join(seen, ["user_id", "device_address", "ts_ns", "field", "day"], "left_anti")
-        write_epoch(fresh, key_log, epoch)
-        written = spark.read.parquet(os.path.join(key_log, f"epoch={epoch}"))
+        write_days(fresh, key_log, epoch)
+        written = read_days(spark, key_log, KEY_SCHEMA, days, before=epoch + 1).where(F.col("epoch") == epoch)
         write_epoch(written.groupBy("user_id", "day", "field").agg(F.count(F.lit(1)).alias("n")), count_log, epoch)
 
     w = keys.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
