@@ -101,6 +101,27 @@ def file_ledger(uploads: DataFrame) -> DataFrame:
     return classify_files(uploads).select(*LEDGER_COLUMNS)
 
 
+def quarantine_report(classified: DataFrame) -> DataFrame:
+    """What each quarantined file holds back, and the first sample that blocks it.
+
+    ``n_samples``, ``n_bad``, ``first_bad_pos`` and ``first_bad_sample`` are
+    filled for files held back by a bad sample.  A file whose motion samples
+    are all short has no bad one.
+    """
+    held = classified.where(F.col("status") == "quarantined")
+    bad = None
+    for name in SAMPLE_TOKENS:
+        marked = F.transform("data", lambda s, i: F.when(~sample_ok(s, name), F.struct(i.alias("pos"), s.alias("sample"))))
+        here = (F.col("reason") == "bad_sample") & (F.col("type") == name)
+        bad = F.when(here, marked) if bad is None else bad.when(here, marked)
+    held = computed_once(held, {"bad": F.array_compact(bad)})
+    return held.select(
+        "file_name", "reason", "type", "user_id",
+        F.when(F.col("bad").isNotNull(), F.size("data")).cast("long").alias("n_samples"),
+        F.when(F.col("bad").isNotNull(), F.size("bad")).cast("long").alias("n_bad"),
+        F.get("bad", F.lit(0))["pos"].alias("first_bad_pos"), F.get("bad", F.lit(0))["sample"].alias("first_bad_sample"))
+
+
 def write_ledger(classified: DataFrame, ledger_path: str, quarantine_path: str, batch_id: str) -> None:
     """Write one batch's ledger rows, and the quarantined files whole.
 

@@ -10,15 +10,15 @@ them in one pass and unpivot the small result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearlytics.functions.ranges import out_of_range
-from wearlytics.functions.timefmt import utc_date
+from wearlytics.functions.timefmt import bucket_start_ns, floor_div, ns_to_ts, utc_date
 from wearlytics.operators.sequence import with_previous
-from wearlytics.functions.timefmt import floor_div, ns_to_ts
-from wearlytics.settings import MAX_STEP_GAP_NS, NS_PER_DAY, RANGES
+from wearlytics.settings import HRV_WINDOW_NS, MAX_STEP_GAP_NS, NS_PER_DAY, RANGES, RR_MAX_GAP_NS
 
 NUMERIC_FIELDS = {signal: [f for f, _, _ in rules] for signal, rules in RANGES.items()}
 
@@ -114,11 +114,35 @@ def daily_outliers(current: DataFrame, signal: str, start, end) -> DataFrame:
         *[F.count_if(out_of_range(F.col(f), lo, hi)).alias(f + "_o") for f, lo, hi in rules])
     counts = _stack(daily, ["user_id", "day"], [f for f, _, _ in rules], ["_o"], ["n_outliers"]) \
         .filter(F.col("n_outliers") > 0)
-    pairs = counts.select("user_id", "field").distinct()
+    by_day = counts.groupBy("user_id", "field").agg(F.map_from_entries(F.collect_list(F.struct("day", "n_outliers"))).alias("found"))
     days = F.sequence(utc_date(start_c), utc_date(end_c))
-    grid = pairs.select("user_id", "field", F.explode(days).alias("day"))
-    return grid.join(counts, ["user_id", "field", "day"], "left").select(
-        "user_id", "field", "day", F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"))
+    return by_day.select("user_id", "field", "found", F.explode(days).alias("day")).select(
+        "user_id", "field", "day", F.coalesce(F.try_element_at("found", F.col("day")), F.lit(0)).cast("long").alias("n_outliers"))
+
+
+def all_daily_outliers(current: dict[str, DataFrame], start, end) -> DataFrame:
+    """``daily_outliers`` of every signal over one range of times."""
+    return reduce(DataFrame.unionByName, [daily_outliers(df, signal, start, end) for signal, df in current.items()])
+
+
+def heart_rate_variability(current_rr: DataFrame, width_ns: int = HRV_WINDOW_NS) -> DataFrame:
+    """Short-term heart-rate variability per user, device and window.
+
+    Beats within the plausible range count.  ``rmssd_ms`` compares successive
+    ones: neighbours in time less than three seconds apart, without an
+    implausible or missing interval between them.  A pair belongs to the
+    window of its later beat.
+    """
+    (rr, low, high), = RANGES["rr"]
+    points = current_rr.select("user_id", "device_address", "ts_ns", rr)
+    p = with_previous(points, ["user_id", "device_address"], ["ts_ns"], floor_div(F.col("ts_ns"), NS_PER_DAY), ["ts_ns", rr])
+    valid = F.col(rr).between(low, high)
+    pair = valid & F.col(f"prev_{rr}").between(low, high) & (F.col("ts_ns") - F.col("prev_ts_ns") < RR_MAX_GAP_NS)
+    beat, change = F.when(valid, F.col(rr)), F.when(pair, F.col(rr) - F.col(f"prev_{rr}"))
+    window = ns_to_ts(bucket_start_ns(F.col("ts_ns"), width_ns)).alias("window_start")
+    return p.groupBy("user_id", "device_address", window).agg(
+        F.count(beat).alias("n_beats"), F.avg(beat).alias("mean_rr_ms"), F.stddev_samp(beat).alias("sdnn_ms"),
+        F.count(change).alias("n_pairs"), F.sqrt(F.avg(change * change)).alias("rmssd_ms")).where("n_beats > 0")
 
 
 def daily_user_report(current: dict[str, DataFrame], energy_5s: DataFrame) -> DataFrame:

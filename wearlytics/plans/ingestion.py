@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearlytics.operators import uploads as up
 from wearlytics.operators.decode import SAMPLE_COLUMNS, decode_samples as _decode
 from wearlytics.operators.envelopes import read_envelopes as _read_envelopes
-from wearlytics.operators.ledger import LEDGER_COLUMNS, classify_files, write_ledger
+from wearlytics.operators.ledger import LEDGER_COLUMNS, classify_files, quarantine_report as _quarantine, write_ledger
 from wearlytics.operators.store import batch_order, current_signal, read_writes
 from wearlytics.operators.energy import energy_windows
 from wearlytics.plans.ingest import (IngestPaths, as_store_rows, classify_batch, motion_points, rr_points, run_hourly,
@@ -39,6 +39,11 @@ def file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/ledger/batch_id={FULL_BATCH}").select(*LEDGER_COLUMNS)
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quarantined file holds back, and the sample that blocks it."""
+    return _quarantine(classify_files(_uploads(spark, tables_dir)))
+
+
 def decode_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed samples of every written upload file, before timestamp repair."""
     return _decode(classify_files(_uploads(spark, tables_dir))).select(*SAMPLE_COLUMNS)

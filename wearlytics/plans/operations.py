@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wearlytics.operators import containers as c
 from wearlytics.operators import ingest_log as il
 from wearlytics.operators import metrics as m
+from wearlytics.operators.ledger import classify_files
 from wearlytics.session import work_dir
-from wearlytics.sources.tables import load
+from wearlytics.sources.tables import load, spread
 
 
 def point_write_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +52,12 @@ def ingest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return il.ingest_volume(parse_ingest_lines(spark, tables_dir))
 
 
+def hourly_platform_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, ingested rows, write errors and error output per hour."""
+    return m.hourly_platform_health(classify_files(spread(load(spark, tables_dir, "upload_files"))), ingest_volume(spark, tables_dir),
+                                    load(spark, tables_dir, "write_stats"), load(spark, tables_dir, "container_logs"))
+
+
 def log_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unparsable and blank lines per ingestion log file."""
     return il.log_parse_failures(parse_ingest_lines(spark, tables_dir))

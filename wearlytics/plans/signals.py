@@ -84,6 +84,11 @@ def outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.outlier_summary(_current(spark, tables_dir, "rr"), _current(spark, tables_dir, "accelerometer"))
 
 
+def heart_rate_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heart-rate variability per user and device over 5-minute windows."""
+    return q.heart_rate_variability(_current(spark, tables_dir, "rr"))
+
+
 def out_of_range_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored value outside its plausible range."""
     return q.out_of_range_samples(_all_current(spark, tables_dir))

@@ -26,6 +26,8 @@ NUDGE_NS = 123_456
 # Heartbeat files: beat times are rebuilt by adding intervals while the
 # recorded gap to the previous sample stays under three seconds.
 RR_MAX_GAP_NS = 3 * NS_PER_S
+# Heart-rate variability is measured over windows of this width.
+HRV_WINDOW_NS = 5 * NS_PER_MIN
 
 # Store writer: points are written in balanced chunks of at most this size.
 WRITE_BATCH_SIZE = 5000

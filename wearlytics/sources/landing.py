@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from wearlytics.sources import fs
 
 UPLOAD_SCHEMA = "file_name string, landed_at timestamp, body string"
-LOG_LINE_SCHEMA = "file_name string, line_no long, message string"
+CONTAINER_LOG_SCHEMA = "ts timestamp, container_id string, stream string, message string, beat string, version string"
+CONTAINER_METRIC_SCHEMA = ("ts timestamp, container_id string, container_name string, metricset string, cpu_pct double, "
+                           "memory_bytes long, beat string, version string")
 
 
 def _whole_files(reader, path: str, glob: str | None) -> DataFrame:
@@ -59,3 +61,29 @@ def read_log_dir(spark: SparkSession, path: str, glob: str = "*-json.log") -> Da
         F.col("_metadata.file_name").alias("file_name"),
         F.posexplode(lines).alias("idx", "message"),
     ).select("file_name", (F.col("idx") + 1).cast("long").alias("line_no"), "message")
+
+
+def read_log_lines(spark: SparkSession, path: str, glob: str = "*-json.log", streaming: bool = False) -> DataFrame:
+    """Lines of closed log files as (file_name, message), in no set order.
+
+    Only a line feed ends a line, and blank lines count.  Large files are read
+    in parts.  With ``streaming=True`` each new file is consumed once.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = reader.format("text").option("lineSep", "\n").option("pathGlobFilter", glob).load(path)
+    return raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("message"))
+
+
+def _events(spark: SparkSession, path: str, schema: str, streaming: bool) -> DataFrame:
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schema).option("pathGlobFilter", "*.json").json(path)
+
+
+def read_container_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Container log records from landed files with one JSON event a line."""
+    return _events(spark, path, CONTAINER_LOG_SCHEMA, streaming)
+
+
+def read_container_metrics(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Container metric samples from landed files with one JSON event a line."""
+    return _events(spark, path, CONTAINER_METRIC_SCHEMA, streaming)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearlytics.operators.containers import LOG_COLUMNS, index_name
+from wearlytics.operators.events import route_events
 from wearlytics.operators.ingest_log import parse_ingest_lines
 from wearlytics.operators.joins import lookup
 
@@ -37,3 +38,10 @@ def container_log_stream(logs: DataFrame, containers: DataFrame, out: str, check
     w = (enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .partitionBy("index_name").outputMode("append"))
     return w.trigger(**(trigger or {"availableNow": True})).start(out)
+
+
+def event_stream(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Route each new event of any type (see ``mixed_events``) and append it to its index under ``out``."""
+    w = (route_events(events).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+         .partitionBy("index_name").outputMode("append"))
+    return w.trigger(**(trigger or {"availableNow": True})).start(out)
