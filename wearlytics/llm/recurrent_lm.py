@@ -3,8 +3,8 @@
 Words are predicted one after another by a small gated recurrent network in
 numpy.  The output softmax is factored: first the class of the next word,
 then the word within its class, so that a token costs two small softmaxes.
-The network knows the most frequent words; all others share one class, inside
-which their corpus counts decide.  Probabilities therefore sum to one over
+The network knows every frequent word of the corpus; all others share one
+class, inside which their corpus counts decide.  Probabilities therefore sum to one over
 every word of the corpus and one unseen word.
 
 Training is one pass over all training texts: tasks start from common weights,
@@ -15,6 +15,7 @@ a document is scored as a whole, whatever its length.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,16 +31,15 @@ from pyspark.sql import functions as F
 from wearlytics.llm.common import stored
 from wearlytics.llm.tokens import text_batches
 
-HIDDEN = 16
-N_WORDS = 800  # words with an output of their own
-N_CLASSES = 24
+HIDDEN = 24
 END, TAIL = 0, 1  # token numbers: the end of a text, and all words without an output
 STREAMS, STREAM_TOKENS, STEPS = 1024, 128, 16  # training: texts side by side, and steps of backpropagation
-WINDOW = 64  # steps scored at a time
+SCORED_TOKENS = 1 << 15  # scored at a time, over all texts side by side
 RATE = 0.008
 WARM_UP_TEXTS = 2000
-# A word is looked up by the tasks themselves if it makes up this share of all tokens; so there are at most 65,536.
+# A word has an output of its own if it makes up this share of all tokens; so there are at most 65,536.
 FREQUENT = 1 / (1 << 16)
+PART = 1 << 14  # weights averaged at a time
 
 
 class Network:
@@ -50,7 +50,8 @@ class Network:
         rng = np.random.default_rng(5)
         counts = np.maximum(np.array(counts, dtype=np.float64), 1)
         share = np.cumsum(counts[2:]) / max(counts[2:].sum(), 1)
-        self.class_of = np.concatenate([[0, 1], 2 + np.minimum((share * N_CLASSES).astype(np.int64), N_CLASSES - 1)])
+        n_classes = math.isqrt(len(counts)) + 1  # classes are then as many as the words that a token meets in its own
+        self.class_of = np.concatenate([[0, 1], 2 + np.minimum((share * n_classes).astype(np.int64), n_classes - 1)])
         self.class_of = np.unique(self.class_of, return_inverse=True)[1]
         self.first = np.concatenate([[0], np.flatnonzero(np.diff(self.class_of)) + 1, [len(counts)]])
         in_class = np.add.reduceat(counts, self.first[:-1])
@@ -166,17 +167,19 @@ class Network:
         sizes, starts = sizes[order], (np.cumsum(sizes) - sizes)[order]
         tokens, total = np.concatenate(texts), np.zeros(len(texts))
         state = np.zeros((len(texts), HIDDEN), dtype=np.float32)
-        steps = np.arange(WINDOW)
-        for at in range(0, sizes[0], WINDOW):
+        at = 0
+        while at < sizes[0]:
             n = int(np.searchsorted(-sizes, -at))  # texts that reach this window
-            places = np.minimum(starts[:n] + at + steps[:, None], len(tokens) - 1)
-            inside = at + steps[:, None] < sizes[:n]
+            steps = at + np.arange(min(max(1, SCORED_TOKENS // n), sizes[0] - at))[:, None]
+            places = np.minimum(starts[:n] + steps, len(tokens) - 1)
+            inside = steps < sizes[:n]
             targets = tokens[places]
             read = tokens[places - 1] if at else np.vstack([np.full((1, n), END), targets[:-1]])
             states, _ = self.run(np.where(inside, read, TAIL), state[:n])
             state = states[-1]
             score, _ = self.predict(states[inside], targets[inside])
             total[:n] += np.bincount(np.nonzero(inside)[1], weights=score, minlength=n)
+            at += len(steps)
         out = np.empty(len(texts))
         out[order] = total
         return out
@@ -188,8 +191,8 @@ class Vocabulary:
 
     places: dict[bytes, int]
     log_counts: np.ndarray  # log10(count + 1) of each frequent word
-    n_own: int  # how many of them have an output in the network
     end_log_count: float
+    n_rare: int  # how often all other words occur together
 
     def numbers(self, text: str | None) -> tuple[list[bytes], np.ndarray]:
         """A text's words and their places among the frequent ones, -1 for others."""
@@ -198,7 +201,7 @@ class Vocabulary:
 
     def tokens(self, places: np.ndarray) -> np.ndarray:
         """Network tokens of a text, with its end."""
-        return np.append(np.where((places >= 0) & (places < self.n_own), places + 2, TAIL), END)
+        return np.append(np.where(places >= 0, places + 2, TAIL), END)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -216,18 +219,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, n_words: int, n_texts: int) -> tuple[Vocabulary, Network]:
+    """The words of ``counts`` that are frequent among all tokens, and an untrained network that knows them all."""
+    rows = counts.where(F.col("n") >= (n_words + n_texts) * FREQUENT).collect()
+    rows.sort(key=lambda r: (-r["n"], r["word"]))
+    own = [r["n"] for r in rows]
+    vocabulary = Vocabulary({bytes(r["word"]): i for i, r in enumerate(rows)},
+                            np.log10(np.array([*own, 0]) + 1.0), float(np.log10(n_texts + 1)), n_words - sum(own))
+    return vocabulary, Network([n_texts, vocabulary.n_rare, *own])
+
+
 def train_network(docs: DataFrame, network: Network, vocabulary: Vocabulary) -> Network:
     """Train on all texts of ``docs``, task by task, and average the weights."""
-    shapes = [(name, value.shape) for name, value in network.weights.items()]
-
-    def unpacked(data: bytes) -> dict:
-        flat, at, out = np.frombuffer(data, dtype=np.float32), 0, {}
-        for name, shape in shapes:
-            size = int(np.prod(shape))
-            out[name] = flat[at:at + size].reshape(shape).copy()
-            at += size
-        return out
-
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
         kept, size = [], 0
         for frame in frames:
@@ -243,8 +246,9 @@ def train_network(docs: DataFrame, network: Network, vocabulary: Vocabulary) ->
     def trained(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = network.train(batches(frames))
         if n:
-            data = b"".join(value.tobytes() for value in network.weights.values())
-            yield pd.DataFrame({"part": [TaskContext.get().partitionId() % 32], "n": [n], "weights": [data]})
+            flat = np.concatenate([value.ravel() for value in network.weights.values()])
+            for part, at in enumerate(range(0, len(flat), PART)):
+                yield pd.DataFrame({"part": [part], "n": [n], "weights": [flat[at:at + PART].tobytes()]})
 
     def averaged(frame: pd.DataFrame) -> pd.DataFrame:
         mean = sum(np.frombuffer(w, dtype=np.float32) * (n / frame["n"].sum()) for w, n in zip(frame["weights"], frame["n"]))
@@ -253,7 +257,10 @@ def train_network(docs: DataFrame, network: Network, vocabulary: Vocabulary) ->
     schema = "part int, n long, weights binary"
     parts = docs.select("text").mapInPandas(trained, schema).groupBy("part").applyInPandas(averaged, schema).toPandas()
     if len(parts):
-        network.weights = unpacked(averaged(parts)["weights"][0])
+        flat, at = np.frombuffer(b"".join(parts.sort_values("part")["weights"]), dtype=np.float32), 0
+        for name, value in network.weights.items():
+            network.weights[name] = flat[at:at + value.size].reshape(value.shape).copy()
+            at += value.size
     return network
 
 
@@ -271,12 +278,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     n_texts = training.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    frequent = counts.where(F.col("n") >= max(1, train_tokens * FREQUENT)).collect()
-    frequent.sort(key=lambda r: (-r["n"], r["word"]))
-    own = [r["n"] for r in frequent[:N_WORDS]]
-    vocabulary = Vocabulary({bytes(r["word"]): i for i, r in enumerate(frequent)},
-                            np.log10(np.array([r["n"] for r in frequent] + [0]) + 1.0), len(own), float(np.log10(n_texts + 1)))
-    network = Network([n_texts, n_words - sum(own), *own])
+    vocabulary, network = frequent_words(counts, n_words, n_texts)
     share = min(1.0, WARM_UP_TEXTS / max(n_texts, 1))
     first = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000))
     network = train_network(first.coalesce(1), network, vocabulary)
@@ -290,23 +292,21 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
                 tokens.append(vocabulary.tokens(places))
                 known = places[places >= 0]
                 rare = [words[i] for i in np.flatnonzero(places < 0).tolist()]
-                tail = float(vocabulary.log_counts[known[known >= vocabulary.n_own]].sum())
-                rows.append((len(words) + 1, len(known), float(vocabulary.log_counts[known].sum()) + vocabulary.end_log_count, tail,
-                             int((tokens[-1] == TAIL).sum()), rare))
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "log_counts", "tail_log_counts", "n_tail", "rare"])
+                rows.append((len(words) + 1, len(known), float(vocabulary.log_counts[known].sum()) + vocabulary.end_log_count, rare))
+            out = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "log_counts", "rare"])
             yield out.assign(doc_id=frame["doc_id"].astype("Int64").to_numpy(), network=network.log_probability(tokens) / np.log(10))
 
-    schema = ("n_tokens long, n_frequent long, log_counts double, tail_log_counts double, n_tail long, "
-              "rare array<binary>, doc_id long, network double")
+    schema = "n_tokens long, n_frequent long, log_counts double, rare array<binary>, doc_id long, network double"
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scored, schema)
                    .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = texts.select("row", F.explode("rare").alias("word"))
-    found = (rare.join(counts.withColumnRenamed("n", "count").where(F.col("count") < max(1, train_tokens * FREQUENT)), "word")
+    found = (rare.join(counts.withColumnRenamed("n", "count").where(F.col("count") < train_tokens * FREQUENT), "word")
              .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")))
     both = texts.drop("rare").join(found, "row", "left").fillna(0, ["n_rare", "rare_log_counts"])
-    in_tail = n_words - sum(own) + n_distinct - len(own) + 1
+    n_tail = F.col("n_tokens") - 1 - F.col("n_frequent")
+    in_tail = vocabulary.n_rare + n_distinct - len(vocabulary.places) + 1
     return both.select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.col("n_rare") + int(n_texts > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * float(np.log10(train_tokens + distinct + 1))).alias("base_score"),
-        (F.col("network") + F.col("tail_log_counts") + F.col("rare_log_counts") - F.col("n_tail") * float(np.log10(in_tail))).alias("score"))
+        (F.col("network") + F.col("rare_log_counts") - n_tail * float(np.log10(in_tail))).alias("score"))
