@@ -28,11 +28,12 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 # Bits per character from which a window of 20 looks random, by the characters it uses.
 MIN_ENTROPY = {"hex": 3.0, "one case": 3.6, "both cases": 3.8}
+WORD = "(?:[A-Z]?[a-z]+|[A-Z]+)"  # letters in one case, or with a capital in front; other mixtures may be keys
 ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # a UUID
-    re.compile(r"[/_-]?[A-Za-z]+([/_-][A-Za-z]+)*[/_-]?"),  # words, paths and names without digits
+    re.compile(rf"[/_-]?{WORD}([/_-]{WORD})*[/_-]?"),  # words, paths and names without digits
     re.compile(r"[0-9/_=+-]+"),  # numbers, dates and rulers
-    re.compile(r"[A-Za-z]+[0-9]{1,4}"),  # a word with a number behind it
+    re.compile(rf"{WORD}[0-9]{{1,4}}"),  # a word with a number behind it
 ]
 HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 
