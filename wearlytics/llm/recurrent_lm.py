@@ -264,6 +264,12 @@ def train_network(docs: DataFrame, network: Network, vocabulary: Vocabulary) ->
     return network
 
 
+def warm_up_texts(training: DataFrame, n_texts: int) -> DataFrame:
+    """About ``WARM_UP_TEXTS`` texts in one partition; all tasks look for them."""
+    share = min(1.0, WARM_UP_TEXTS / max(n_texts, 1))
+    return training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)).repartition(1)
+
+
 def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     """Return (doc_id, n_tokens, n_known, train_tokens, base_score, score) for every input row.
 
@@ -279,9 +285,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
     vocabulary, network = frequent_words(counts, n_words, n_texts)
-    share = min(1.0, WARM_UP_TEXTS / max(n_texts, 1))
-    first = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    network = train_network(first.coalesce(1), network, vocabulary)
+    network = train_network(warm_up_texts(training, n_texts), network, vocabulary)
     network = train_network(training, network, vocabulary)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
