@@ -43,10 +43,9 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each tokenised document lies in sequences of 2048 tokens."""
+    """The token ids of each piece of each document, and where it lies in sequences of 2048 tokens."""
     pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    pieces = stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
-    return pack(pieces, ["doc_id", "start", "ids_crc32"])
+    return pack(stored(pieces, "pieces"), ["doc_id", "start", "ids"])
 
 
 STAGES = [
