@@ -21,6 +21,7 @@ from wearlytics.llm.shards import assign_shards
 from wearlytics.llm.token_files import read_token_files, write_token_files
 from wearlytics.llm.tokens import tokenizer_file
 from wearlytics.llm.toxicity import toxicity, train
+from wearlytics.llm.warc import read_archives, write_archives
 from wearlytics.session import work_dir
 
 
@@ -97,3 +98,9 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its WARC record says, after writing all pages to archives."""
+    archives = write_archives(table(spark, tables_dir, "pages"), work_dir(spark, "web-archive"))
+    return read_archives(archives, payloads=False).drop("payload")
