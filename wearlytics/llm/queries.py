@@ -14,6 +14,7 @@ from wearlytics.llm.decontaminate import contamination
 from wearlytics.llm.line_dedup import drop_repeated_lines
 from wearlytics.llm.ngram_join import near_duplicates
 from wearlytics.llm.packing import pack, token_pieces
+from wearlytics.llm.phrases import collocations
 from wearlytics.llm.recurrent_lm import score_texts
 from wearlytics.llm.repetition import repetition
 from wearlytics.llm.secret_scan import secrets
@@ -104,3 +105,8 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web page as its WARC record says, after writing all pages to archives."""
     archives = write_archives(table(spark, tables_dir, "pages"), work_dir(spark, "web-archive"))
     return read_archives(archives, payloads=False).drop("payload")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that are most telling, from all texts."""
+    return collocations(table(spark, tables_dir, "documents"))
