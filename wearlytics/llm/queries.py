@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wearlytics.llm.common import documents, stored, table
 from wearlytics.llm.decontaminate import contamination
+from wearlytics.llm.hard_negatives import hard_negatives, whole_vectors
 from wearlytics.llm.line_dedup import drop_repeated_lines
 from wearlytics.llm.ngram_join import near_duplicates
 from wearlytics.llm.packing import pack, token_pieces
@@ -110,3 +111,10 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language that are most telling, from all texts."""
     return collocations(table(spark, tables_dir, "documents"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with every seventh label moved on by one."""
+    vectors = whole_vectors(table(spark, tables_dir, "embeddings"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
