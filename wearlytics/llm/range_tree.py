@@ -37,7 +37,7 @@ class RangeTree:
     def _node(self, rows: np.ndarray) -> tuple:
         if len(rows) <= LEAF or not self.exact:
             return rows, None
-        points = rows[:: len(rows) // SPLIT_POINTS][:SPLIT_POINTS]
+        points = rows[::max(1, len(rows) // SPLIT_POINTS)][:SPLIT_POINTS]
         far = self._distances(self.vectors[rows], self.norms[rows], points)
         nearest = far.argmin(axis=1)
         parts = [np.flatnonzero(nearest == i) for i in range(len(points))]
