@@ -1,21 +1,19 @@
 """Phrases whose words occur together far more often than apart, by language.
 
-The texts are counted in three passes, each over all of them: single words,
-pairs, and phrases of up to ``MAX_WORDS`` words.  A phrase is never more
-frequent than its parts, so a pass only looks at what can still reach the
-required frequency; rarer words and pairs end a phrase.  Frequent ones are
-passed on as a bitmap of fixed size.  Two may share a bit: that costs work, and
-changes no count.
-
-Inside a pass every task indexes its texts shard by shard (``word_index``) and
-lists phrases with their counts there, which Spark adds up.
+The texts are read in three passes, each over all of them.  A phrase is never
+more frequent than its parts, so the first two passes find the words and the
+pairs of words that are frequent enough; others end a phrase.  Both sets are
+passed on as bitmaps of fixed size.  Two keys may share a bit: that costs work,
+and changes no count.
+
+In the last pass every task indexes what is left of its texts shard by shard
+(``word_index``) and lists the phrases there with their counts, which Spark adds up.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +34,9 @@ PAGE_BITS = 1 << 15  # bits in one piece of a bitmap, as Spark builds it
 ENDS = b".,;:!?\n\x0b\x0c\r"
 # Lower-cases A-Z and makes every end a full stop.
 PLAIN = bytes.maketrans(UPPER.encode() + ENDS, UPPER.lower().encode() + b"." * len(ENDS))
-COUNTS = "lang string, phrase string, n_words int, key long, n long"
+WORDS = "lang string, phrase string, n_words int, n long, key long"
+PAIRS = "key long, n long"
+PHRASES = "lang string, phrase string, n_words int, n long"
 
 
 class Bitmap:
@@ -57,47 +57,59 @@ class Bitmap:
         return (self.shared.value[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _linked_words(ids: np.ndarray, keys: np.ndarray, words: Bitmap, pairs: Bitmap | None) -> np.ndarray:
-    """The runs of words that can be part of a frequent phrase, each ended by a 0."""
-    usable = words.holds(keys)
-    usable[0] = False
-    near = usable[ids[:-1]] & usable[ids[1:]]
-    if pairs is not None:
-        at = np.flatnonzero(near)
-        near[at] = pairs.holds(pair_keys(keys[ids[at]], keys[ids[at + 1]]))
-    linked = np.concatenate([near, [False]])
-    in_run = np.flatnonzero(linked | np.concatenate([[False], near]))
-    return np.insert(ids[in_run], np.flatnonzero(~linked[in_run]) + 1, 0)
-
-
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(first * MULTIPLIER + second)
 
 
-def _shard_counts(lang: str, texts: list[bytes], words: Bitmap | None, pairs: Bitmap | None) -> Iterator[tuple]:
-    """Phrases of one shard and language, with the columns of ``COUNTS``."""
-    known: dict[bytes, int] = defaultdict(lambda: len(known))
-    tokens = b".".join([b"", *texts]).replace(b".", b" . ").split()  # begins with an end, which gets id 0
-    ids = np.fromiter(map(known.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-    names, seed = list(known), xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass"))
-    keys = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in names), dtype=np.uint64, count=len(names))
-    if words is None:
-        counts = np.bincount(ids)
-        yield lang, None, 0, 0, int(counts[1:].sum())
-        for word, key, n in zip(names[1:], keys.view(np.int64)[1:].tolist(), counts[1:].tolist()):
-            yield lang, word.decode("utf-8", "surrogatepass"), 1, key, n
-        return
-    shortest = 2 if pairs is None else 3
-    for found, counts in WordIndex(_linked_words(ids, keys, words, pairs), depth=2 if pairs is None else MAX_WORDS).phrases():
-        length = found.shape[1]
-        if length >= shortest:
-            phrase_keys = pair_keys(keys[found[:, 0]], keys[found[:, 1]]).view(np.int64)
-            for row, key, n in zip(found.tolist(), phrase_keys.tolist(), counts.tolist()):
-                yield lang, b" ".join([names[w] for w in row]).decode("utf-8", "surrogatepass"), length, key, n
-
-
-def _counted(texts: DataFrame, min_count: int, words: Bitmap | None = None, pairs: Bitmap | None = None) -> DataFrame:
-    """One pass: phrases found ``min_count`` times or more in all shards together, and the words of each language."""
+class Shard:
+    """Some texts of one language as word ids; 0 is the end of a piece."""
+
+    def __init__(self, lang: str, texts: list[bytes]):
+        known: dict[bytes, int] = defaultdict(lambda: len(known))
+        tokens = b".".join([b"", *texts]).replace(b".", b" . ").split()  # begins with an end, which gets id 0
+        self.lang, self.ids = lang, np.fromiter(map(known.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+        seed = xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass"))
+        self.names = list(known)
+        self.keys = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in self.names), dtype=np.uint64, count=len(known))
+
+    def words(self) -> pd.DataFrame:
+        """Each word with its count, and a row without phrase for all of them."""
+        n = np.bincount(self.ids)[1:]
+        names = [w.decode("utf-8", "surrogatepass") for w in self.names[1:]]
+        return pd.DataFrame({"lang": self.lang, "phrase": [None, *names], "n_words": [0] + [1] * len(n),
+                             "n": np.concatenate([[n.sum()], n]), "key": np.concatenate([[0], self.keys[1:].view(np.int64)])})
+
+    def _near(self, words: Bitmap) -> np.ndarray:
+        """Whether each word and the next one are frequent and in one piece."""
+        usable = words.holds(self.keys)
+        usable[0] = False
+        return usable[self.ids[:-1]] & usable[self.ids[1:]]
+
+    def _pairs(self, at: np.ndarray) -> np.ndarray:
+        return pair_keys(self.keys[self.ids[at]], self.keys[self.ids[at + 1]])
+
+    def pairs(self, words: Bitmap) -> pd.DataFrame:
+        """Each pair of frequent words, by its key."""
+        keys, n = np.unique(self._pairs(np.flatnonzero(self._near(words))), return_counts=True)
+        return pd.DataFrame({"key": keys.view(np.int64), "n": n})
+
+    def phrases(self, words: Bitmap, pairs: Bitmap) -> Iterator[pd.DataFrame]:
+        """Each phrase made of frequent pairs."""
+        near = self._near(words)
+        at = np.flatnonzero(near)
+        near[at] = pairs.holds(self._pairs(at))
+        # Keep the runs of linked words, each followed by an end.
+        linked = np.concatenate([near, [False]])
+        in_run = np.flatnonzero(linked | np.concatenate([[False], near]))
+        runs = np.insert(self.ids[in_run], np.flatnonzero(~linked[in_run]) + 1, 0)
+        for found, n in WordIndex(runs, MAX_WORDS).phrases():
+            if found.shape[1] > 1:
+                names = [b" ".join([self.names[w] for w in row]).decode("utf-8", "surrogatepass") for row in found.tolist()]
+                yield pd.DataFrame({"lang": self.lang, "phrase": names, "n_words": found.shape[1], "n": n})
+
+
+def _counted(texts: DataFrame, schema: str, count: Callable[[Shard], Iterator[pd.DataFrame]]) -> DataFrame:
+    """One pass over (lang, text): what ``count`` finds in each shard, added up."""
     def shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending, size = defaultdict(list), 0
         for frame in frames:
@@ -106,23 +118,14 @@ def _counted(texts: DataFrame, min_count: int, words: Bitmap | None = None, pair
                 pending[lang].append(data)
                 size += len(data)
                 if size >= SHARD_BYTES:
-                    yield from listed(pending)
+                    for found in pending.items():
+                        yield from count(Shard(*found))
                     pending, size = defaultdict(list), 0
-        yield from listed(pending)
-
-    def listed(pending: dict[str, list[bytes]]) -> Iterator[pd.DataFrame]:
-        rows = []
-        for lang, found in pending.items():
-            for row in _shard_counts(lang, found, words, pairs):
-                rows.append(row)
-                if len(rows) == 100_000:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows = []
-        yield pd.DataFrame(rows, columns=columns)
+        for found in pending.items():
+            yield from count(Shard(*found))
 
-    columns = [c.split()[0] for c in COUNTS.split(", ")]
-    found = texts.mapInPandas(shards, COUNTS).groupBy("lang", "phrase", "n_words", "key").agg(F.sum("n").alias("n"))
-    return stored(found.where((F.col("n") >= min_count) | (F.col("n_words") == 0)), "phrases")
+    by = [c.split()[0] for c in schema.split(", ") if c != "n long"]
+    return texts.mapInPandas(shards, schema).groupBy(by).agg(F.sum("n").alias("n"))
 
 
 def _first(phrase: str, n: F.Column) -> F.Column:
@@ -147,16 +150,17 @@ def collocations(docs: DataFrame, min_count: int = 100, cover_percent: int = 100
     is ``und``; missing texts have no words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    words = _counted(texts, min_count)
+    enough = F.col("n") >= min_count
+    words = stored(_counted(texts, WORDS, lambda shard: [shard.words()]).where(enough | (F.col("n_words") == 0)), "words")
     frequent = Bitmap(words.where("n_words = 1"))
-    pairs = _counted(texts, min_count, frequent)
-    longer = _counted(texts, min_count, frequent, Bitmap(pairs))
-    counts = words.union(pairs).union(longer).select("lang", "phrase", "n_words", "n")
+    linked = Bitmap(_counted(texts, PAIRS, lambda shard: [shard.pairs(frequent)]).where(enough))
+    longer = stored(_counted(texts, PHRASES, lambda shard: shard.phrases(frequent, linked)).where(enough), "phrases")
+    counts = words.drop("key").unionByName(longer)
 
     # Each phrase of k words covers its first and its last k - 1; longer phrases need no look, as counts only fall.
     n_words = F.col("n_words")
     inner = F.explode(F.array(_first("phrase", n_words - 1), _first("phrase", 1 - n_words))).alias("phrase")
-    covers = longer.select("lang", inner, "n").groupBy("lang", "phrase").agg(F.max("n").alias("longest"))
+    covers = longer.where("n_words > 2").select("lang", inner, "n").groupBy("lang", "phrase").agg(F.max("n").alias("longest"))
     found = counts.where("n_words > 1").withColumnRenamed("n", "a").join(covers, ["lang", "phrase"], "left") \
         .where(F.col("longest").isNull() | (100 * F.col("longest") < cover_percent * F.col("a")))
 
