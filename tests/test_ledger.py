@@ -69,6 +69,11 @@ EDGE_BODIES = [
     '  {"type":"RrInterval","user":"u1","device_address":"d","data":[]}\n',
     '{"type":"RrInterval","user":"u1","device_address":"d","data":["2026-03-02T00:00:00 800"]} junk',
     '{"type":"RrInterval","user":"u1","device_address":"d","data":["2026-03-02T00:00:00 800"]}}',
+    '{"type":"RrInterval","user":"u1","device_address":"d","data":[]},0] junk',
+    '{"type":"RrInterval","user":"u1","device_address":"d","data":[]},0',
+    '{"type":"RrInterval","user":"u1","device_address":"d","data":[]}, "a": 0} junk',
+    '{"type":"RrInterval","user":"u1","device_address":"d","data":[]}]',
+    '{"type":"RrInterval","user":"u1","device_address":"d","data":[]},{"type":"RrInterval","user":"u1","device_address":"d","data":[]}',
     "{'type':'RrInterval','user':'u1','device_address':'d','data':[]}",
     '[{"type":"RrInterval","user":"u1","device_address":"d","data":[]}]',
     '',

@@ -39,8 +39,8 @@ def test_balanced_chunks(spark):
 def test_overwrite_counts(spark):
     rows = [("u", "d", "2026-03-02", 1, 1.0, 0.0, 0.0, "2G", "a", 0), ("u", "d", "2026-03-02", 1, 1.0, 0.0, 0.0, "2G", "a", 0),
             ("u", "d", "2026-03-02", 2, 1.0, 0.0, 0.0, "2G", "a", 1), ("u", "d", "2026-03-02", 2, 1.0, None, 0.0, "2G", "b", 1),
-            ("u", "d", "2026-03-02", 3, 1.0, 0.0, 0.0, "2G", "a", 2)]
+            ("u", "d", "2026-03-02", 3, 1.0, 0.0, 0.0, "2G", "a", 2), ("u", "d", "2026-03-02", 3, 1.0, -0.0, 0.0, "2G", "b", 2)]
     acc = spark.createDataFrame(rows, "user_id string, device_address string, ts string, ts_ns long, x_acm double, "
                                       "y_acm double, z_acm double, sensibility string, source_file string, pos int")
     out = point_overwrites({"accelerometer": acc}).collect()
-    assert [(r.n_keys, r.n_rewritten, r.n_conflicting) for r in out] == [(3, 2, 1)]
+    assert [(r.n_keys, r.n_rewritten, r.n_conflicting) for r in out] == [(3, 3, 1)]

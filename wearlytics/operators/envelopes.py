@@ -3,10 +3,10 @@
 An envelope is ``{"type", "user", "device_address", "data": [samples]}``.
 A file is readable only when its body, ignoring outer white space, is
 exactly one strict JSON object.  Spark's JSON parser skips text after the
-first value, so the body is parsed as the first of two elements of an array:
-anything after the object breaks the array or changes its length, so it reads
-as unreadable.  Parsing yields
-a VARIANT, whose per-field types tell a JSON string from a number.
+first value, so the body is parsed as the first element of an array and its own
+hash as the second.  Text after the object comes before the hash: it breaks the
+array or puts something else in second place, so the file reads as unreadable.
+Parsing yields a VARIANT, whose per-field types tell a JSON string from a number.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def _wrapped(body: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
 
 
 def _is_string(v: Column) -> Column:
@@ -34,7 +35,7 @@ def envelope_columns(body: Column, wrapped: Column | None = None) -> dict[str, C
     computed."""
     wrapped = _wrapped(body) if wrapped is None else wrapped
     doc = F.variant_get(wrapped, "$[0]", "variant")
-    closed = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    closed = F.try_variant_get(wrapped, "$[1]", "long") == F.xxhash64(body)
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     readable = F.coalesce(closed & is_object, F.lit(False))
     data_v = F.variant_get(doc, "$.data", "variant")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from wearlytics.functions.timefmt import floor_div
 from wearlytics.operators.sequence import with_rank
@@ -55,7 +56,9 @@ def current_signal(points: DataFrame, signal: str, seq: Column | None = None) ->
     return view.select("user_id", "device_address", "ts", "ts_ns", *fields, "source_file", "pos")
 
 
-def _sig(v: Column) -> list[Column]:
+def _sig(df: DataFrame, field: str) -> list[Column]:
+    """A value as comparable columns; adding zero makes -0.0 equal 0.0."""
+    v = F.col(field) + F.lit(0.0) if isinstance(df.schema[field].dataType, DoubleType) else F.col(field)
     return [v.isNull(), F.coalesce(v.cast("string"), F.lit(""))]
 
 
@@ -66,7 +69,7 @@ def point_overwrites(tables: dict[str, DataFrame]) -> DataFrame:
     per_key = []
     for signal, df in tables.items():
         fields = SIGNAL_TABLES[signal][1]
-        sig = F.struct(*[c for f in fields for c in _sig(F.col(f))])
+        sig = F.struct(*[c for f in fields for c in _sig(df, f)])
         per_key.append(
             df.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.min(sig).alias("lo"), F.max(sig).alias("hi"))
             .select(F.lit(signal).alias("signal"), "user_id", "n", (F.col("lo") != F.col("hi")).alias("conflict"))

@@ -1,22 +1,21 @@
 """Daily energy job: bring every user's stored energy up to date.
 
-The store remembers how many writes of each user and day its energy was
-computed from.  Points are only ever added, so a day whose count differs has
-new points, whether they are recent, landed late or correct earlier ones.  The
-job recomputes those days of those users (and the day after, whose first step
-may start from the last sample before midnight), so the result always equals a
-full recomputation.
-
-Layout: ``windows/v=<run>/day=<day>`` holds a touched day's windows of all
-users, ``coverage/v=<run>`` the write counts of the touched days.  A day's
-latest covered run is its current one.  Coverage is written last and commits
-the run: a stopped run leaves the store as it was, and the next one writes the
-same run again.  A run without new points writes nothing.
+The energy store remembers how many appends of the signal store it covers.  The
+summaries of later ones name the users and days with new points, whether these
+are recent, landed late or correct earlier ones.  The job recomputes those days
+of those users (and the day after, whose first step may start from the last
+sample before midnight), so the result always equals a full recomputation.  It
+reads no points of other days.
+
+Each run writes the touched days of all users into new folders and then
+switches to them; a stopped run leaves the store as it was.  A run without new
+points writes nothing.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,85 +25,62 @@ from wearlytics.operators.energy import energy_windows, window_start
 from wearlytics.operators.joins import lookup
 from wearlytics.settings import MAX_STEP_GAP_NS
 from wearlytics.sources import fs
+from wearlytics.sources.commits import FolderTable
+from wearlytics.sources.signal_store import SignalStore, signal_rows
 
 ENERGY_COLUMNS = ["user_id", "width", "window_end", "n_steps", "energy"]
-ENERGY_SCHEMA = "user_id string, width string, window_end timestamp, n_steps long, energy double"
-COVERAGE_SCHEMA = "user_id string, day date, n_writes long"
-
-
-def _committed_runs(spark: SparkSession, store: str) -> list[int]:
-    folder = os.path.join(store, "coverage")
-    return sorted(int(name[2:]) for name in fs.list_dirs(spark, folder)
-                  if name.startswith("v=") and fs.exists(spark, os.path.join(folder, name, "_SUCCESS")))
-
-
-def _coverage(spark: SparkSession, store: str) -> DataFrame:
-    """Write counts by user and day, with the run ``v`` that last touched the day."""
-    folder = os.path.join(store, "coverage")
-    runs = [os.path.join(folder, f"v={v}") for v in _committed_runs(spark, store)]
-    if not runs:
-        return spark.createDataFrame([], COVERAGE_SCHEMA + ", v int")
-    rows = spark.read.schema(COVERAGE_SCHEMA + ", v int").option("basePath", folder).parquet(*runs)
-    return rows.join(lookup(rows.groupBy("day").agg(F.max("v").alias("v"))), ["day", "v"], "left_semi")
+ENERGY_SCHEMA = "user_id string, width string, window_end timestamp, n_steps long, energy double, commit string, day date"
+ONE_DAY = dt.timedelta(days=1)
 
 
-def _stored_windows(spark: SparkSession, store: str) -> DataFrame:
-    """Current windows with the ``day`` in which they start."""
-    folder = os.path.join(store, "windows")
-    if not _committed_runs(spark, store):
-        return spark.createDataFrame([], ENERGY_SCHEMA + ", day date")
-    rows = spark.read.schema(ENERGY_SCHEMA + ", v int, day date").parquet(folder)
-    return rows.join(lookup(_coverage(spark, store).select("day", "v").distinct()), ["day", "v"], "left_semi").drop("v")
+def _stored_windows(table: FolderTable, state: dict, days: Iterable[str]) -> DataFrame:
+    """Current windows that start on the given days, with their ``day``."""
+    paths = [f"{table.root}/commit={state['days'][day]}/day={day}" for day in days if state.get("days", {}).get(day)]
+    if not paths:
+        return table.spark.createDataFrame([], ENERGY_SCHEMA)
+    return table.spark.read.schema(ENERGY_SCHEMA).option("basePath", table.root).parquet(*paths)
 
 
-def read_energy_store(spark: SparkSession, store: str) -> DataFrame:
+def read_energy_store(spark: SparkSession, root: str) -> DataFrame:
     """The current windows of an energy store (none if it is new)."""
-    return _stored_windows(spark, store).select(*ENERGY_COLUMNS)
+    table = FolderTable(spark, root)
+    state = table.state()
+    return _stored_windows(table, state, state.get("days", {})).select(*ENERGY_COLUMNS)
 
 
-def recomputed_windows(acc_points: DataFrame, days: DataFrame, first_day, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
-    """Energy windows, with their ``day``, of the (user_id, day) rows in ``days``.
-
-    ``first_day`` is the earliest of them; as a literal it bounds the scan.
-    """
-    gap_us = max_gap_ns // 1000
-    midnight = F.timestamp_micros(F.unix_micros(F.lit(first_day).cast("timestamp")) - F.lit(gap_us))
+def recomputed_windows(points: DataFrame, days: DataFrame, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
+    """Energy windows, with their ``day``, of the (user_id, day) rows in ``days``."""
     # A day's samples, and those at the end of the day before from which its first step may start.
     wanted = days.select("user_id", F.explode(F.array(
         F.struct(F.col("day").alias("_day"), F.lit(True).alias("whole")),
         F.struct(F.date_sub("day", 1).alias("_day"), F.lit(False).alias("whole")))).alias("d")) \
         .groupBy("user_id", "d._day").agg(F.max("d.whole").alias("_whole"))
-    at_end = utc_date(F.timestamp_micros(F.unix_micros("ts") + F.lit(gap_us))) > F.col("_day")
-    samples = acc_points.where(F.col("ts") >= midnight).withColumn("_day", utc_date(F.col("ts"))) \
+    at_end = utc_date(F.timestamp_micros(F.unix_micros("ts") + F.lit(max_gap_ns // 1000))) > F.col("_day")
+    samples = points.withColumn("_day", utc_date(F.col("ts"))) \
         .join(lookup(wanted), ["user_id", "_day"]).where(F.col("_whole") | at_end).drop("_day", "_whole")
     windows = energy_windows(samples, max_gap_ns=max_gap_ns)
     return windows.withColumn("day", utc_date(window_start(F.col("width"), F.col("window_end")))) \
         .join(lookup(days), ["user_id", "day"], "left_semi")
 
 
-def refresh_energy(spark: SparkSession, acc_points: DataFrame, store: str, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
-    """Run the energy job once over all stored accelerometer writes and return the store."""
-    runs = _committed_runs(spark, store)
-    run = f"v={runs[-1] + 1 if runs else 0}"
-    covered = _coverage(spark, store).select("user_id", "day", F.col("n_writes").alias("_covered"))
-
-    counts = acc_points.groupBy("user_id", utc_date(F.col("ts")).alias("day")).agg(F.count("*").alias("n_writes"))
-    counts_path = os.path.join(store, "counts", run)
-    counts.write.mode("overwrite").parquet(counts_path)
-    counts = spark.read.schema(COVERAGE_SCHEMA).parquet(counts_path)
-
-    changed = counts.join(covered, ["user_id", "day"], "left").where(~F.col("n_writes").eqNullSafe(F.col("_covered")))
-    days = changed.select("user_id", F.explode(F.array("day", F.date_add("day", 1))).alias("day")).distinct() \
-        .join(counts, ["user_id", "day"], "left_semi")
-    first_day = days.agg(F.min("day")).first()[0]
-    if first_day is None:
-        return read_energy_store(spark, store)
-
-    touched = lookup(days.select("day").distinct())
-    kept = _stored_windows(spark, store).join(touched, "day", "left_semi").join(days, ["user_id", "day"], "left_anti")
-    fresh = recomputed_windows(acc_points, days, first_day, max_gap_ns)
-    columns = [*ENERGY_COLUMNS, "day"]
-    kept.select(columns).unionByName(fresh.select(columns)).hint("rebalance", "day") \
-        .write.mode("overwrite").partitionBy("day").parquet(os.path.join(store, "windows", run))
-    counts.join(touched, "day", "left_semi").write.mode("overwrite").parquet(os.path.join(store, "coverage", run))
-    return read_energy_store(spark, store)
+def refresh_energy(store: SignalStore, root: str, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
+    """Bring the energy store under ``root`` up to date with ``store`` and return its windows."""
+    table = FolderTable(store.spark, root)
+    state = table.state()
+    n_appends = store.n_appends()
+    changed = store.summary(after=state.get("appends", 0)).where("signal = 'accelerometer'")
+    days = changed.select("user_id", F.explode(F.array("day", F.date_add("day", 1))).alias("day")).distinct()
+    touched = sorted(r["day"] for r in days.select("day").distinct().collect())  # no longer than the calendar
+    if touched:
+        points = signal_rows(store.current("accelerometer", {d - back for d in touched for back in (dt.timedelta(0), ONE_DAY)}), "accelerometer")
+        names = [str(d) for d in touched]
+        kept = _stored_windows(table, state, names).join(lookup(days), ["user_id", "day"], "left_anti")
+        columns = [*ENERGY_COLUMNS, "day"]
+        commit = table.new_commit()
+        kept.select(columns).unionByName(recomputed_windows(points, days, max_gap_ns).select(columns)).hint("rebalance", "day") \
+            .write.partitionBy("day").parquet(f"{root}/commit={commit}")
+        written = fs.list_dirs(store.spark, f"{root}/commit={commit}")
+        state.setdefault("days", {}).update({name: commit if f"day={name}" in written else None for name in names})
+        state["appends"] = n_appends
+        table.publish(state)
+    return read_energy_store(store.spark, root)

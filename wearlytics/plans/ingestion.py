@@ -13,6 +13,7 @@ from wearlytics.operators.store import batch_order, current_signal, read_writes
 from wearlytics.operators.energy import energy_windows
 from wearlytics.plans.ingest import (IngestPaths, as_store_rows, classify_batch, motion_points, rr_points, run_hourly,
                                      run_motion_job, run_rr_job)
+from wearlytics.plans.rebuild import rebuild, rebuilt_points
 from wearlytics.session import work_dir
 from wearlytics.sources.tables import load, spread
 from wearlytics.functions.timefmt import utc_date
@@ -130,3 +131,8 @@ def merge_uploads_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def energy_with_new_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy windows over the store after merging the newly landed files."""
     return energy_windows(_merged_accelerometer(spark, tables_dir), seq=batch_order())
+
+
+def rebuild_signal_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All points of the store after taking in every landed file, run by run."""
+    return rebuilt_points(rebuild(load(spark, tables_dir, "upload_files"), work_dir(spark, "rebuild")))

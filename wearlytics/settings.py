@@ -47,6 +47,13 @@ SIGNAL_TABLES = {
     "gyroscope": ("gyroscope", ["x_gyro", "y_gyro", "z_gyro"]),
 }
 
+# The lasting store holds all signals in one set of value columns: signal -> {field: column}.
+STORE_FIELDS = {
+    "rr": {"rr_ms": "rr_ms"},
+    "accelerometer": {"x_acm": "x", "y_acm": "y", "z_acm": "z", "sensibility": "sensibility"},
+    "gyroscope": {"x_gyro": "x", "y_gyro": "y", "z_gyro": "z"},
+}
+
 # Envelope types and the number of space-separated tokens in a full sample.
 SAMPLE_TOKENS = {"RrInterval": 2, "MotionAccelerometer": 5, "MotionGyroscope": 4}
 KIND_OF_TYPE = {"RrInterval": "rr", "MotionAccelerometer": "accelerometer", "MotionGyroscope": "gyroscope"}
