@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearlytics.operators.energy import energy_windows
+from wearlytics.operators.store import current_signal
 from wearlytics.plans import energy_job
 from wearlytics.plans.energy_job import read_energy_store, recomputed_windows, refresh_energy
 from wearlytics.sources.commits import FolderTable
@@ -66,4 +67,4 @@ def test_steps_across_midnight(spark, sf001):
     days = spark.sql("select distinct user_id, date'2026-03-20' as day from values ('u0') as t(user_id)")
     start = F.col("window_end") - F.expr("case width when '5s' then interval 5 seconds else interval 1 minute end")
     want = energy_windows(points).where((F.col("user_id") == "u0") & (F.to_date(start) == "2026-03-20"))
-    assert rows(recomputed_windows(points, days)) == rows(want)
+    assert rows(recomputed_windows(current_signal(points, "accelerometer"), days)) == rows(want)

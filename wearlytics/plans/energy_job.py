@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearlytics.functions.timefmt import utc_date
-from wearlytics.operators.energy import energy_windows, window_start
+from wearlytics.operators.energy import energy_windows, partitioned_samples, steps_from_partitioned, window_start
 from wearlytics.operators.joins import lookup
 from wearlytics.settings import MAX_STEP_GAP_NS
 from wearlytics.sources import fs
@@ -49,7 +49,7 @@ def read_energy_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recomputed_windows(points: DataFrame, days: DataFrame, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
-    """Energy windows, with their ``day``, of the (user_id, day) rows in ``days``."""
+    """Energy windows of current points, with their ``day``, for the (user_id, day) rows in ``days``."""
     # A day's samples, and those at the end of the day before from which its first step may start.
     wanted = days.select("user_id", F.explode(F.array(
         F.struct(F.col("day").alias("_day"), F.lit(True).alias("whole")),
@@ -58,7 +58,8 @@ def recomputed_windows(points: DataFrame, days: DataFrame, max_gap_ns: int = MAX
     at_end = utc_date(F.timestamp_micros(F.unix_micros("ts") + F.lit(max_gap_ns // 1000))) > F.col("_day")
     samples = points.withColumn("_day", utc_date(F.col("ts"))) \
         .join(lookup(wanted), ["user_id", "_day"]).where(F.col("_whole") | at_end).drop("_day", "_whole")
-    windows = energy_windows(samples, max_gap_ns=max_gap_ns)
+    steps = steps_from_partitioned(partitioned_samples(samples, max_gap_ns, resolve=False), max_gap_ns)
+    windows = energy_windows(None, max_gap_ns=max_gap_ns, steps=steps)
     return windows.withColumn("day", utc_date(window_start(F.col("width"), F.col("window_end")))) \
         .join(lookup(days), ["user_id", "day"], "left_semi")
 

@@ -29,13 +29,13 @@ FILES_PER_STEP = 50_000
 STEP_NAME = "%Y%m%dT%H"
 
 
-def run_points(classified: DataFrame) -> DataFrame:
-    """Store rows of the written files among classified ones, with their ``run``.
+def run_points(decoded: DataFrame) -> DataFrame:
+    """Store rows of decoded samples, with the ``run`` that their file landed in.
 
     Beat times chain within a user's files of one run; repeated motion times
     are spread within each file.
     """
-    samples = decode_samples(classified).withColumns({"run": truncate_ts(F.col("landed_at"), HOUR_US), "signal": F.col("kind")})
+    samples = decoded.withColumns({"run": truncate_ts(F.col("landed_at"), HOUR_US), "signal": F.col("kind")})
     beats = correct_rr_timestamps(samples.where("kind = 'rr'"), group_cols=["user_id", "run"])
     motion = unique_timestamps(samples.where("kind <> 'rr'"))
     columns = ["signal", "user_id", "device_address", "ts_ns", *VALUES, "source_file", "pos", "run"]
@@ -73,7 +73,7 @@ def rebuild(uploads: DataFrame, root: str, files_per_step: int = FILES_PER_STEP,
             wanted = wanted.where(~hour.between(_utc(first), _utc(last)))
     for first, last in _steps(wanted, files_per_step):
         classified = classify_batch(wanted.where((F.col("landed_at") >= _utc(first)) & (F.col("landed_at") < _utc(last + HOUR))))
-        store.append(run_points(classified))
+        store.append(run_points(decode_samples(classified)))
         write_ledger(classified, ledger, f"{root}/quarantine", f"{first:{STEP_NAME}}-{last:{STEP_NAME}}")
         classified.unpersist()
     return store
