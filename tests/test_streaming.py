@@ -6,11 +6,12 @@ import tempfile
 from oracle import rows_of_spark
 from wearlytics.operators.energy import energy_windows
 from wearlytics.operators.ingest_log import parse_ingest_lines
-from wearlytics.operators.quality import daily_field_counts
+from wearlytics.operators.quality import daily_field_counts, daily_outliers
 from wearlytics.operators.store import current_signal
 from wearlytics.sources.tables import load
 from wearlytics.streaming.energy import energy_stream, read_energy
 from wearlytics.streaming.logs import ingest_log_stream
+from wearlytics.streaming.outliers import daily_outliers_stream, read_daily_outliers
 from wearlytics.streaming.rollups import daily_counts_stream, read_daily_counts
 from wearlytics.streaming.sources import folder_stream, run_to_end
 
@@ -54,3 +55,25 @@ def test_daily_counts_stream_in_parts(spark, sf001):
                        lambda out: read_daily_counts(spark, out))
     want = daily_field_counts({"accelerometer": current_signal(acc, "accelerometer")})
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_outlier_counts_follow_corrections(spark, tmp_path):
+    """After every arrival the counts equal those over all points so far."""
+    day = "2026-03-02T10:00:0"
+    # Invented writes: an outlier appears, is corrected, and comes back; the third arrival brings an earlier write late.
+    arrivals = [[(1, 100.0, "b", 0), (2, 2500.0, "b", 1), (3, 700.0, "b", 2)], [(1, 800.0, "c", 0), (3, 90.0, "c", 1)],
+                [(2, 600.0, "a", 0), (1, 50.0, "a", 1), (2, 2500.0, "b", 1)], [(2, None, "d", 0), (3, 600.0, "d", 1)]]
+    schema = "user_id string, device_address string, ts timestamp, ts_ns long, rr_ms double, source_file string, pos int"
+    landing, out, state = (str(tmp_path / n) for n in ("landing", "out", "state"))
+    counts = []
+    for rows in arrivals:
+        writes = spark.createDataFrame(rows, "n long, rr_ms double, source_file string, pos int").selectExpr(
+            "'u1' as user_id", "'d' as device_address", f"timestamp(concat('{day}', n, 'Z')) as ts", f"unix_micros(timestamp(concat('{day}', n, 'Z'))) * 1000 as ts_ns",
+            "rr_ms", "source_file", "pos")
+        writes.coalesce(1).write.mode("append").parquet(landing)
+        run_to_end(daily_outliers_stream({"rr": folder_stream(spark, landing, spark.createDataFrame([], schema).schema)}, out, state))
+        so_far = daily_outliers(current_signal(spark.read.parquet(landing), "rr"), "rr", "2026-03-02 00:00:00", "2026-03-02 23:00:00")
+        got = read_daily_outliers(spark, out)
+        assert rows_of_spark(got) == rows_of_spark(so_far.select(got.columns))
+        counts.append(sum(r.n_outliers for r in got.collect()))
+    assert counts == [2, 2, 2, 1]

@@ -15,7 +15,6 @@ points writes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,28 +23,17 @@ from wearlytics.functions.timefmt import utc_date
 from wearlytics.operators.energy import energy_windows, partitioned_samples, steps_from_partitioned, window_start
 from wearlytics.operators.joins import lookup
 from wearlytics.settings import MAX_STEP_GAP_NS
-from wearlytics.sources import fs
-from wearlytics.sources.commits import FolderTable
+from wearlytics.sources.commits import DayTable
 from wearlytics.sources.signal_store import SignalStore, signal_rows
 
 ENERGY_COLUMNS = ["user_id", "width", "window_end", "n_steps", "energy"]
-ENERGY_SCHEMA = "user_id string, width string, window_end timestamp, n_steps long, energy double, commit string, day date"
+ENERGY_SCHEMA = "user_id string, width string, window_end timestamp, n_steps long, energy double"
 ONE_DAY = dt.timedelta(days=1)
 
 
-def _stored_windows(table: FolderTable, state: dict, days: Iterable[str]) -> DataFrame:
-    """Current windows that start on the given days, with their ``day``."""
-    paths = [f"{table.root}/commit={state['days'][day]}/day={day}" for day in days if state.get("days", {}).get(day)]
-    if not paths:
-        return table.spark.createDataFrame([], ENERGY_SCHEMA)
-    return table.spark.read.schema(ENERGY_SCHEMA).option("basePath", table.root).parquet(*paths)
-
-
 def read_energy_store(spark: SparkSession, root: str) -> DataFrame:
     """The current windows of an energy store (none if it is new)."""
-    table = FolderTable(spark, root)
-    state = table.state()
-    return _stored_windows(table, state, state.get("days", {})).select(*ENERGY_COLUMNS)
+    return DayTable(spark, root, ENERGY_SCHEMA).rows().select(*ENERGY_COLUMNS)
 
 
 def recomputed_windows(points: DataFrame, days: DataFrame, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
@@ -66,22 +54,14 @@ def recomputed_windows(points: DataFrame, days: DataFrame, max_gap_ns: int = MAX
 
 def refresh_energy(store: SignalStore, root: str, max_gap_ns: int = MAX_STEP_GAP_NS) -> DataFrame:
     """Bring the energy store under ``root`` up to date with ``store`` and return its windows."""
-    table = FolderTable(store.spark, root)
-    state = table.state()
+    table = DayTable(store.spark, root, ENERGY_SCHEMA)
     n_appends = store.n_appends()
-    changed = store.summary(after=state.get("appends", 0)).where("signal = 'accelerometer'")
+    changed = store.summary(after=table.state().get("appends", 0)).where("signal = 'accelerometer'")
     days = changed.select("user_id", F.explode(F.array("day", F.date_add("day", 1))).alias("day")).distinct()
     touched = sorted(r["day"] for r in days.select("day").distinct().collect())  # no longer than the calendar
     if touched:
         points = signal_rows(store.current("accelerometer", {d - back for d in touched for back in (dt.timedelta(0), ONE_DAY)}), "accelerometer")
-        names = [str(d) for d in touched]
-        kept = _stored_windows(table, state, names).join(lookup(days), ["user_id", "day"], "left_anti")
+        kept = table.rows(touched).join(lookup(days), ["user_id", "day"], "left_anti")
         columns = [*ENERGY_COLUMNS, "day"]
-        commit = table.new_commit()
-        kept.select(columns).unionByName(recomputed_windows(points, days, max_gap_ns).select(columns)).hint("rebalance", "day") \
-            .write.partitionBy("day").parquet(f"{root}/commit={commit}")
-        written = fs.list_dirs(store.spark, f"{root}/commit={commit}")
-        state.setdefault("days", {}).update({name: commit if f"day={name}" in written else None for name in names})
-        state["appends"] = n_appends
-        table.publish(state)
+        table.replace(kept.select(columns).unionByName(recomputed_windows(points, days, max_gap_ns).select(columns)), touched, appends=n_appends)
     return read_energy_store(store.spark, root)

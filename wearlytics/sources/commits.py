@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wearlytics.sources import fs
 
@@ -37,3 +38,29 @@ class FolderTable:
     def new_commit(self) -> str:
         """An id for folders that this job is about to write."""
         return uuid.uuid4().hex[:16]
+
+
+class DayTable(FolderTable):
+    """A table of results by ``day``, in which each run replaces whole days."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        super().__init__(spark, root)
+        self.schema = schema
+
+    def rows(self, days: Iterable | None = None) -> DataFrame:
+        """Current rows, with their ``day``; only those days are opened."""
+        current = self.state().get("days", {})
+        names = current if days is None else [str(d) for d in days]
+        paths = [f"{self.root}/commit={current[name]}/day={name}" for name in names if current.get(name)]
+        schema = f"{self.schema}, commit string, day date"
+        found = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return found.drop("commit")
+
+    def replace(self, rows: DataFrame, days: Iterable, **progress) -> None:
+        """Put ``rows`` in the place of all rows of ``days``, and note the job's progress with them."""
+        commit = self.new_commit()
+        rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.root}/commit={commit}")
+        filled = fs.list_dirs(self.spark, f"{self.root}/commit={commit}")
+        state = self.state()
+        state.setdefault("days", {}).update({str(d): commit if f"day={d}" in filled else None for d in days})
+        self.publish({**state, **progress})

@@ -16,8 +16,9 @@ from wearlytics.sources import fs
 
 UPLOAD_SCHEMA = "file_name string, landed_at timestamp, body string"
 CONTAINER_LOG_SCHEMA = "ts timestamp, container_id string, stream string, message string, beat string, version string"
-CONTAINER_METRIC_SCHEMA = ("ts timestamp, container_id string, container_name string, metricset string, cpu_pct double, "
-                           "memory_bytes long, beat string, version string")
+# Fields that every metric sample has, or that reports read by name.
+CONTAINER_METRIC_FIELDS = {"ts": "timestamp", "container_id": "string", "container_name": "string", "metricset": "string",
+                           "cpu_pct": "double", "memory_bytes": "long", "beat": "string", "version": "string"}
 
 
 def _whole_files(reader, path: str, glob: str | None) -> DataFrame:
@@ -85,5 +86,11 @@ def read_container_logs(spark: SparkSession, path: str, streaming: bool = False)
 
 
 def read_container_metrics(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Container metric samples from landed files with one JSON event a line."""
-    return _events(spark, path, CONTAINER_METRIC_SCHEMA, streaming)
+    """Container metric samples from landed files with one JSON event a line.
+
+    The metric sets have different fields.  ``fields`` holds the whole event as
+    a VARIANT, so none is lost; fields that do not fit their type are null.
+    """
+    reader = spark.readStream if streaming else spark.read
+    events = reader.format("json").option("singleVariantColumn", "fields").option("pathGlobFilter", "*.json").load(path)
+    return events.select(*[F.try_variant_get("fields", f"$.{name}", kind).alias(name) for name, kind in CONTAINER_METRIC_FIELDS.items()], "fields")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearlytics.functions.timefmt import utc_date
 from wearlytics.operators.joins import lookup
 from wearlytics.streaming.sources import latest_by_key, read_epochs, write_epoch
 
@@ -44,3 +45,10 @@ def read_usage(spark: SparkSession, out: str) -> DataFrame:
     rows = read_epochs(spark, out, USAGE_SCHEMA)
     keys = ["window_start", "container_name"]
     return latest_by_key(rows, rows.select(*keys, "epoch"), keys).drop("epoch")
+
+
+def metric_event_stream(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Append every metric sample with all its fields to ``out``, split by UTC day; each lands once."""
+    w = (events.withColumn("day", utc_date(F.col("ts"))).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+         .partitionBy("day").outputMode("append"))
+    return w.trigger(**(trigger or {"availableNow": True})).start(out)
