@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wearlytics.llm.common import stored
 from wearlytics.llm.components import components
 from wearlytics.llm.repetition import MULTIPLIER, mixed
-from wearlytics.llm.tokens import text_batches
+from wearlytics.llm.tokens import remembered, text_batches
 from wearlytics.operators.joins import lookup
 
 # Candidate groups above this many sets are joined part by part, every part with every other.
@@ -46,9 +46,6 @@ class WordHashes(dict):
         return value
 
 
-HASHES = WordHashes()
-
-
 def ngrams(text: str | None, n: int) -> np.ndarray:
     """Distinct hashes of a text's word n-grams, sorted.
 
@@ -57,7 +54,7 @@ def ngrams(text: str | None, n: int) -> np.ndarray:
     has none.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.fromiter(map(HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
+    hashes = np.fromiter(map(remembered("word hashes", WordHashes).__getitem__, words), dtype=np.uint64, count=len(words))
     if not words:
         return hashes
     if len(words) < n:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -71,10 +70,29 @@ class TextEncoder:
             yield b"".join(found)
 
 
-@lru_cache(maxsize=1)
+MEMORY: dict = {}
+
+
+def forget() -> None:
+    """Free what this worker process keeps from earlier tasks."""
+    MEMORY.clear()
+
+
+def remembered(what: tuple | str, make: Callable):
+    """Something that this worker process keeps for the tasks that follow.
+
+    It keeps one thing at a time: Spark reuses its processes for all stages of
+    a long job, and their caches would add up.
+    """
+    if what not in MEMORY:
+        forget()
+        MEMORY[what] = make()
+    return MEMORY[what]
+
+
 def encoder(path: str) -> TextEncoder:
     """This process's encoder for a tokenizer file; tasks that follow reuse it."""
-    return TextEncoder(path)
+    return remembered(("encoder", path), lambda: TextEncoder(path))
 
 
 def text_batches(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:

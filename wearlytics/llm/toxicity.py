@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearlytics.llm.common import stored
+from wearlytics.llm.tokens import forget
 
 # Labelled texts to learn from, at most, and words of either kind that the machine is trained on.
 MAX_TEXTS = 20_000
@@ -221,6 +222,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def judged(text: Column, model: ToxicityModel) -> Column:
     """Each text's worst word, the figures on it, and the probability that the text is toxic."""
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget()
         of = TextJudge(model)
         for batch in batches:
             out = pd.DataFrame([of(t) for t in batch], columns=["word", "worst", "evidence", "n_words"])
