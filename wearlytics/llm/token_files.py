@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         if ids:
             yield _block(shard, block, before, doc_ids, ids)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text") \
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id") \
         .sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(blocks, BLOCKS).write.parquet(path)
 
