@@ -49,6 +49,10 @@ def in_repeats(grams: np.ndarray, n: int, n_words: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def n_chars(words: list[bytes]) -> int:
+    return len(b"".join(words).decode("utf-8", "surrogatepass"))
+
+
 def measure(text: str | None) -> tuple:
     """The figures and verdicts of one text, in the order of ``RESULT``."""
     text = text or ""
@@ -61,14 +65,15 @@ def measure(text: str | None) -> tuple:
         if raw.strip():
             if raw in seen:
                 n_dup_lines += 1
-                dup_line_chars += sum(map(len, raw.split()))
+                dup_line_chars += n_chars(raw.split())
             seen.add(raw)
     n_symbols = len(SYMBOLS.findall(text))
     ids: dict[bytes, int] = {}
     word_ids = np.fromiter((ids.setdefault(w, len(ids)) for w in words), dtype=np.uint64, count=n_words)
     sizes = np.fromiter(map(len, words), dtype=np.int64, count=n_words)
-    n_bytes = int(sizes.sum())
-    word_chars = len(b"".join(words).decode("utf-8", "surrogatepass"))
+    word_chars = n_chars(words)
+    if word_chars < sizes.sum():  # count characters, not bytes
+        sizes = np.fromiter((len(w.decode("utf-8", "surrogatepass")) for w in words), dtype=np.int64, count=n_words)
     hashes = mixed(word_ids + np.uint64(1))
     rolling, covered, n_repeat_words = hashes.copy(), [], 0
     for n in range(2, max(MAX_COVERED) + 1):
@@ -78,8 +83,8 @@ def measure(text: str | None) -> tuple:
             if n == 3:
                 n_repeat_words = int(inside.sum())
             else:
-                covered.append(float(sizes[inside].sum() / n_bytes) if n_bytes else 0.0)
-    line_covered = dup_line_chars / n_bytes if n_bytes else 0.0
+                covered.append(float(sizes[inside].sum() / word_chars) if n_words else 0.0)
+    line_covered = dup_line_chars / word_chars if n_words else 0.0
     base_failed = n_words < 50 or 100 * n_repeat_words > 50 * n_words
     repetitive = line_covered > MAX_LINE_COVERED or any(c > m for c, m in zip(covered, MAX_COVERED.values()))
     return (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, line_covered, covered, base_failed,
