@@ -1,7 +1,7 @@
 """Find benchmark passages inside documents.
 
 Every short window of words gets a SimHash fingerprint: 64 votes, one from
-each bit of its words' hashes.  Document windows lie on a grid, item windows
+each bit of its words' hashes.  Document windows lie on a grid, with one more at the end; item windows
 start at every word, so a passage that holds an item meets equal windows
 whatever its place.  Fingerprints are cut into one more block than the radius
 allows bits to differ; two fingerprints within the radius agree on a block, so
@@ -46,10 +46,11 @@ def fingerprint(hashes: Column, n: int) -> Column:
 
 
 def windows(rows: DataFrame, n: int, step: int) -> DataFrame:
-    """Explode ``words`` into windows: the other columns, ``at`` and ``print``."""
+    """Explode ``words`` into windows, the last one at the end: the other columns, ``at`` and ``print``."""
     keys = [c for c in rows.columns if c != "words"]
     hashed = rows.where(F.size("words") >= n).select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    starts = F.sequence(F.lit(0), F.size("hashes") - n, F.lit(step))
+    last = F.size("hashes") - n
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(step)), F.array(last))
     cut = F.transform(starts, lambda s: F.struct(s.alias("at"), F.slice("hashes", s + 1, n).alias("hashes")))
     return hashed.select(*keys, F.explode(cut).alias("w")).select(*keys, "w.at", fingerprint(F.col("w.hashes"), n).alias("print"))
 
