@@ -19,7 +19,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -140,18 +140,18 @@ class Network:
         return float(score.mean()), grads, states[-1]
 
     def train(self, batches: Iterator[np.ndarray]) -> int:
-        """Learn from batches of tokens, texts in a row with their ends; returns how many were used."""
+        """Learn from batches of tokens, texts in a row with their ends; returns how many there were.
+
+        A batch is cut into rows of equal length, which are read side by side.
+        Tokens that fill no row go to the next batch, or to a last one of a single row.
+        """
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         spread = {name: np.zeros_like(value) for name, value in self.weights.items()}
         step = n_tokens = 0
-        for batch in batches:
-            width = max(1, min(STREAMS, len(batch) // STEPS))
-            length = len(batch) // width
-            targets = batch[:width * length].reshape(width, length).T
-            tokens = np.vstack([np.zeros((1, width), dtype=targets.dtype), targets[:-1]])
-            state = np.zeros((width, HIDDEN), dtype=np.float32)
+        for tokens, targets in _rows(batches):
+            state = np.zeros((tokens.shape[1], HIDDEN), dtype=np.float32)
             n_tokens += targets.size
-            for at in range(0, length, STEPS):
+            for at in range(0, len(tokens), STEPS):
                 _, grads, state = self.gradients(tokens[at:at + STEPS], targets[at:at + STEPS], state)
                 step += 1
                 for name, grad in grads.items():
@@ -185,6 +185,21 @@ class Network:
         return out
 
 
+def _rows(batches: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every token once as a target, below the token before it: two arrays with a column for each row."""
+    left = np.zeros(0, dtype=np.int64)
+    before = END
+    for batch in chain(batches, [None]):
+        tokens = left if batch is None else np.concatenate([left, batch])
+        width = 1 if batch is None else max(1, min(STREAMS, len(tokens) // STEPS))
+        used = len(tokens) // width * width
+        if used:
+            read = np.concatenate([[before], tokens[:used - 1]])
+            yield read.reshape(width, -1).T, tokens[:used].reshape(width, -1).T
+            before = tokens[used - 1]
+        left = tokens[used:]
+
+
 @dataclass
 class Vocabulary:
     """The frequent words in order, what each adds to the count score, and the corpus totals."""
