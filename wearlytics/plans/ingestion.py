@@ -13,6 +13,7 @@ from wearlytics.operators.store import batch_order, current_signal, read_writes
 from wearlytics.operators.energy import energy_windows
 from wearlytics.plans.ingest import (IngestPaths, as_store_rows, classify_batch, motion_points, rr_points, run_hourly,
                                      run_motion_job, run_rr_job)
+from wearlytics.plans.nightly import nightly_run
 from wearlytics.plans.rebuild import rebuild, rebuilt_points
 from wearlytics.session import work_dir
 from wearlytics.sources.tables import load, spread
@@ -136,3 +137,12 @@ def energy_with_new_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_signal_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All points of the store after taking in every landed file, run by run."""
     return rebuilt_points(rebuild(load(spark, tables_dir, "upload_files"), work_dir(spark, "rebuild")))
+
+
+def nightly_platform_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's daily figures after nightly runs over all landed files: the backlog in one run, the newest day in another."""
+    uploads, root = load(spark, tables_dir, "upload_files"), work_dir(spark, "nightly")
+    newest = uploads.agg(F.date_trunc("day", F.max("landed_at"))).first()[0]
+    if newest is not None:
+        nightly_run(uploads.where(F.col("landed_at") < F.lit(newest)), root)
+    return nightly_run(uploads, root)
