@@ -10,7 +10,7 @@ from wearlytics.operators.quality import daily_field_counts, daily_outliers
 from wearlytics.operators.store import current_signal
 from wearlytics.sources.tables import load
 from wearlytics.streaming.energy import energy_stream, read_energy
-from wearlytics.streaming.logs import ingest_log_stream
+from wearlytics.streaming.logs import ingest_log_stream, read_ingest_log
 from wearlytics.streaming.outliers import daily_outliers_stream, read_daily_outliers
 from wearlytics.streaming.rollups import daily_counts_stream, read_daily_counts
 from wearlytics.streaming.sources import folder_stream, run_to_end
@@ -45,10 +45,23 @@ def test_energy_stream_in_parts(spark, sf001):
 
 def test_ingest_log_stream_in_parts(spark, sf001):
     lines = load(spark, sf001, "ingest_lines")
-    got = run_in_parts(spark, lines, ingest_log_stream, lambda out: spark.read.parquet(out))
+    got = run_in_parts(spark, lines, ingest_log_stream, lambda out: read_ingest_log(spark, out))
     assert rows_of_spark(got) == rows_of_spark(parse_ingest_lines(lines))
 
 
+def test_log_stream_keeps_no_state_and_repeated_lines_add_nothing(spark, tmp_path):
+    landing, out, state = (str(tmp_path / n) for n in ("landing", "out", "state"))
+    schema = "file_name string, line_no long, message string"
+    # Made-up lines; the last arrival repeats lines of the first, in a finished file and in one that grows.
+    arrivals = [[("a-json.log", i, "x") for i in (1, 2)] + [("b-json.log", 1, "y")], [("c-json.log", 1, "z")], [("a-json.log", 2, "x"), ("b-json.log", 2, "y"), ("b-json.log", 1, "y")]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        run_to_end(ingest_log_stream(folder_stream(spark, landing, spark.createDataFrame([], schema).schema), out, state))
+    got = sorted((r.file_name, r.line_no) for r in read_ingest_log(spark, out).collect())
+    assert got == [("a-json.log", 1), ("a-json.log", 2), ("b-json.log", 1), ("b-json.log", 2), ("c-json.log", 1)]
+    assert not os.path.exists(os.path.join(state, "state"))  # the checkpoint holds the files read, not the lines
+
+
 def test_daily_counts_stream_in_parts(spark, sf001):
     acc = load(spark, sf001, "accelerometer")
     got = run_in_parts(spark, acc, lambda s, out, ck: daily_counts_stream({"accelerometer": s}, out, ck),
