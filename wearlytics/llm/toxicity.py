@@ -223,6 +223,24 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray, penalty: float = 0.1) -> np.ndar
     return w
 
 
+def windows(texts: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """All windows of so many ``words``, each with a hash of the word before it."""
+    def at_word(word: Column, i: Column) -> Column:
+        sizes = F.sequence(F.lit(shortest), F.least(F.lit(longest), F.size("words") - i))
+        return F.when(F.size("words") - i >= shortest, F.transform(sizes, lambda n: F.struct(
+            F.array_join(F.slice("words", i + 1, n), " ").alias("window"), F.hash(F.get("words", i - 1)).alias("after"))))
+    found = texts.select("toxic", F.explode(F.transform("words", at_word)).alias("found"))
+    return found.select("toxic", F.explode("found").alias("found")).select("toxic", "found.*").where("char_length(window) between 3 and 40")
+
+
+def window_counts(found: DataFrame) -> DataFrame:
+    """How often each window is in toxic (``bad``) and clean (``good``) texts.
+
+    It counts once for each word it follows, so that copies of a passage do not make its windows stand out.
+    """
+    return found.distinct().groupBy("window").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 1 or 0.
 
@@ -242,12 +260,12 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return model
 
     words = F.filter(F.transform(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+"), lambda w: F.btrim(w, F.lit(EDGES))), lambda w: w != "")
-    # A window counts once for each word it follows, so that copies of a passage do not make its words stand out.
-    at_word = F.explode(F.transform("words", lambda w, i: F.struct(F.slice("words", i + 1, WORDS).alias("next"), F.get("words", i - 1).alias("after"))))
-    windows = (sample.select("toxic", words.alias("words")).select("toxic", at_word.alias("at")).distinct()
-               .select("toxic", "at.after", F.explode(F.transform(F.sequence(F.lit(1), F.size("at.next")), lambda n: F.array_join(F.slice("at.next", 1, n), " "))).alias("window")))
-    counts = (windows.where("char_length(window) between 3 and 40").distinct()
-              .groupBy("window").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
+    texts = stored(sample.select("toxic", words.alias("words")), "labelled-words")
+    # Most phrases are found once; those that toxic texts do not repeat can't stand out there.
+    repeated = stored(window_counts(windows(texts.where("toxic = 1"), 2, WORDS)).where("bad > 1").drop("good"), "toxic-phrases")
+    elsewhere = windows(texts.where("toxic = 0"), 2, WORDS).join(repeated, "window", "left_semi")
+    phrases = repeated.join(window_counts(elsewhere).drop("bad"), "window", "left").fillna(0)
+    counts = window_counts(windows(texts, 1, 1)).unionByName(phrases)
     # How far the window's rate in toxic texts lies above that in clean ones, in standard errors.
     share = (F.col("bad") + F.col("good") + 1) / (n_toxic + n_clean)
     excess = (F.col("bad") / n_toxic - F.col("good") / n_clean) / F.sqrt(share * (1 / n_toxic + 1 / n_clean))
@@ -255,8 +273,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     bad = counts.where((F.col("excess") > MIN_EXCESS) & F.expr("bad > good")).orderBy(F.desc("excess"), "window").limit(MAX_WINDOWS)
     toxic = [r["window"] for r in bad.collect()]
     usual = counts.where("excess < 1.5 and good > 0")
-    clean = [r["window"] for r in usual.orderBy(F.xxhash64("window")).limit(MAX_WINDOWS).collect()]
-    clean += [r["window"] for r in usual.orderBy(F.desc("good"), "window").limit(MAX_WINDOWS // 2).collect()]
+    phrases = windows(texts.where("toxic = 0"), 2, WORDS).select("window").orderBy(F.xxhash64("window")).limit(MAX_WINDOWS)
+    some = usual.select("window").orderBy(F.xxhash64("window")).limit(MAX_WINDOWS // 10)
+    common = usual.select("window").orderBy(F.desc("good"), "window").limit(MAX_WINDOWS // 2)
+    clean = [r["window"] for found in (phrases, some, common) for r in found.collect()]
+    clean = [w for w in dict.fromkeys(clean) if w not in toxic]
     for left in range(ROUNDS, 0, -1) if toxic and clean else ():
         model.weights, model.bias = train_windows(toxic, clean)
         found = stored(sample.select("toxic", judged(F.col("text"), model).alias("judged")).select("toxic", "judged.*"), "judged-texts")
