@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wearlytics.llm.common import stored
 from wearlytics.llm.tokens import forget
+from wearlytics.operators.joins import lookup
 
 # Labelled texts to learn from, at most, and windows of either kind that the machine is trained on.
 MAX_TEXTS = 20_000
@@ -261,15 +262,18 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     words = F.filter(F.transform(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+"), lambda w: F.btrim(w, F.lit(EDGES))), lambda w: w != "")
     texts = stored(sample.select("toxic", words.alias("words")), "labelled-words")
-    # Most phrases are found once; those that toxic texts do not repeat can't stand out there.
-    repeated = stored(window_counts(windows(texts.where("toxic = 1"), 2, WORDS)).where("bad > 1").drop("good"), "toxic-phrases")
-    elsewhere = windows(texts.where("toxic = 0"), 2, WORDS).join(repeated, "window", "left_semi")
+    def excess(bad: Column, good: Column) -> Column:
+        """How far a window's rate in toxic texts lies above that in clean ones, in standard errors."""
+        share = (bad + good + 1) / (n_toxic + n_clean)
+        return (bad / n_toxic - good / n_clean) / F.sqrt(share * (1 / n_toxic + 1 / n_clean))
+
+    # Most phrases are rare: those that would not stand out even if no clean text had them need no count there.
+    in_toxic = window_counts(windows(texts.where("toxic = 1"), 2, WORDS)).drop("good")
+    repeated = stored(in_toxic.where(excess(F.col("bad"), F.lit(0)) > MIN_EXCESS), "toxic-phrases")
+    elsewhere = windows(texts.where("toxic = 0"), 2, WORDS).join(lookup(repeated.select("window")), "window", "left_semi")
     phrases = repeated.join(window_counts(elsewhere).drop("bad"), "window", "left").fillna(0)
     counts = window_counts(windows(texts, 1, 1)).unionByName(phrases)
-    # How far the window's rate in toxic texts lies above that in clean ones, in standard errors.
-    share = (F.col("bad") + F.col("good") + 1) / (n_toxic + n_clean)
-    excess = (F.col("bad") / n_toxic - F.col("good") / n_clean) / F.sqrt(share * (1 / n_toxic + 1 / n_clean))
-    counts = stored(counts.withColumn("excess", excess), "window-counts")
+    counts = stored(counts.withColumn("excess", excess(F.col("bad"), F.col("good"))), "window-counts")
     bad = counts.where((F.col("excess") > MIN_EXCESS) & F.expr("bad > good")).orderBy(F.desc("excess"), "window").limit(MAX_WINDOWS)
     toxic = [r["window"] for r in bad.collect()]
     usual = counts.where("excess < 1.5 and good > 0")
