@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from wearlytics.llm import warc
 from wearlytics.llm.warc import read_archives, read_records, record, write_archives
 
 # Made up for the tests: equal, empty, missing and very long pages.
@@ -56,3 +57,13 @@ def test_records_are_plain_gzip_and_damage_shows():
     for broken in (first[:-20], gzip.compress(gzip.decompress(first)[:-8]), gzip.compress(gzip.decompress(first).replace(b"first", b"first!"))):
         with pytest.raises(ValueError):
             list(read_records(io.BytesIO(broken)))
+
+
+@pytest.mark.parametrize("size", range(1, 40))
+def test_records_end_anywhere_in_a_piece_of_the_stream(monkeypatch, size):
+    monkeypatch.setattr(warc, "CHUNK", size)
+    pages = [(i, f"<p>{i}</p>".encode() * i) for i in range(5)]
+    archive = b"".join(record(i, "u", page, None, "2026-01-01T00:00:00Z") for i, page in pages)
+    assert [(r[0], r[7], r[6]) for r in read_records(io.BytesIO(archive))] == [(i, page, True) for i, page in pages]
+    with pytest.raises(ValueError):
+        list(read_records(io.BytesIO(archive[:-3])))

@@ -116,6 +116,11 @@ class Members:
             size -= len(piece)
             yield piece
 
+    def close(self) -> None:
+        """Read the member to its end: its checksum may lie in a later piece of the stream than its last byte."""
+        if self.ready or self._more():
+            raise ValueError("a member goes on after its record")
+
 
 def _fields(head: bytes) -> dict[str, str]:
     """Header fields after the first line, names in lower case."""
@@ -142,6 +147,7 @@ def read_records(stream: BinaryIO, payloads: bool = True) -> Iterator[tuple]:
                 kept.append(piece)
         if b"".join(members.take(len(END))) != END:
             raise ValueError("a record is longer than its header says")
+        members.close()
         kind = fields["warc-type"]
         if kind not in ("response", "revisit"):
             continue
