@@ -2,6 +2,9 @@
 
 import os
 import tempfile
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from oracle import rows_of_spark
 from wearlytics.operators.energy import energy_windows
@@ -9,6 +12,7 @@ from wearlytics.operators.ingest_log import parse_ingest_lines
 from wearlytics.operators.quality import daily_field_counts, daily_outliers
 from wearlytics.operators.store import current_signal
 from wearlytics.sources.tables import load
+from wearlytics.streaming import rollups
 from wearlytics.streaming.energy import energy_stream, read_energy
 from wearlytics.streaming.logs import ingest_log_stream, read_ingest_log
 from wearlytics.streaming.outliers import daily_outliers_stream, read_daily_outliers
@@ -20,8 +24,6 @@ PARTS = 4
 
 def land_in_parts(df, folder, part):
     """Write the part-th slice of df's rows (in row order) as new files in folder."""
-    from pyspark.sql import functions as F
-
     sliced = df.withColumn("_i", F.monotonically_increasing_id())
     lo, hi = sliced.agg(F.min("_i"), F.max("_i")).first()
     step = (hi - lo + 1) / PARTS
@@ -70,6 +72,17 @@ def test_daily_counts_stream_in_parts(spark, sf001):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_coverage_keys_are_dealt_out_by_their_number(spark, monkeypatch):
+    """A task groups about as many keys however large the batch is, and a key's known fields do not come back."""
+    monkeypatch.setattr(rollups, "ROWS_PER_TASK", 100)
+    # Invented keys: each comes twice, with other fields; every third one was seen with field 1.
+    keys = spark.range(4000).selectExpr("date'2026-03-02' as day", "'u' as user_id", "'d' as device_address", "id % 2000 as ts_ns", "cast(1 + id div 2000 as int) as fields")
+    seen = spark.range(0, 2000, 3).selectExpr("'u' as user_id", "'d' as device_address", "id as ts_ns", "1 as fields", "date'2026-03-02' as day", "0L as epoch")
+    rows = rollups.new_fields(keys, seen, 4667).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.ts_ns, r.fields) for r in rows) == [(i, 3 if i % 3 else 2) for i in range(2000)]
+    assert max(Counter(r.task for r in rows).values()) <= 200
+
+
 def test_outlier_counts_follow_corrections(spark, tmp_path):
     """After every arrival the counts equal those over all points so far."""
     day = "2026-03-02T10:00:0"
