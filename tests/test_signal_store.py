@@ -171,3 +171,27 @@ def test_empty_appends_and_new_stores(spark, tmp_path):
     store.append(store_rows(spark.createDataFrame([], "user_id string, device_address string, ts_ns long, rr_ms double, source_file string, pos int"), "rr"))
     store.compact()
     assert store.current().count() == 0
+
+
+def test_merged_days_move_once_and_are_read_as_they_are(spark, tmp_path, monkeypatch):
+    """Compaction deals writes out by their number; readers group only the days that had appends since."""
+    monkeypatch.setattr("wearlytics.sources.signal_store.ROWS_PER_TASK", 10)
+    store = SignalStore(spark, str(tmp_path / "store"))
+    # Invented writes: 200 points on two days, half of them written twice.
+    points = spark.range(300).selectExpr("'u' as user_id", "'d' as device_address", "1772400000000000000 + id % 200 * 864000000000 as ts_ns",
+                                         "cast(id as double) as rr_ms", "concat('f', id div 100) as source_file", "cast(id % 100 as int) as pos")
+    for part in ("id < 150", "id >= 150"):
+        store.append(store_rows(points.withColumn("id", F.col("rr_ms")).where(part), "rr"))
+    want = sorted((r.ts_ns, r.rr_ms) for r in store.current().collect())
+    assert len(want) == 200 and sum(v for _, v in want) == sum(range(100, 300))
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert shuffles(store.current()) > 0
+    store.compact()
+    current = store.current()
+    assert shuffles(current) == 0 and sorted((r.ts_ns, r.rr_ms) for r in current.collect()) == want
+    assert current.select(F.input_file_name()).distinct().count() >= 20
+    store.append(store_rows(points.where("rr_ms = 299").withColumn("rr_ms", F.lit(1.0)).withColumn("source_file", F.lit("g")), "rr"))
+    assert shuffles(store.current()) > 0
+    assert sorted(r.rr_ms for r in store.current().collect()) == sorted([v for _, v in want if v != 299] + [1.0])

@@ -8,7 +8,7 @@ latest write, in the order of (run, source_file, pos).
 Compaction merges a day's folders into one row per point.  A merged row keeps
 the place in write order of each field that an earlier write set, so a later
 append may still rank between two merged writes.  Readers switch from the old
-folders to the new one at once.
+folders to the new one at once, and take a merged day's rows as they are.
 
 Appending the same writes again changes no point, as equal writes have equal places.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from wearlytics.operators.store import KEY
 from wearlytics.settings import STORE_FIELDS
 from wearlytics.sources.commits import FolderTable
 
+# A point of the store, in the order that its files are sorted by.
+POINT = ["signal", "day", "user_id", "ts_ns", "device_address"]
+ROWS_PER_TASK = 1_000_000
 VALUES = ["rr_ms", "x", "y", "z", "sensibility"]
 PLACE = "struct<run:timestamp,source_file:string,pos:int>"
 POINTS = ("user_id string, device_address string, ts timestamp, ts_ns long, rr_ms double, x double, y double, z double, "
@@ -48,14 +52,18 @@ def signal_rows(points: DataFrame, signal: str) -> DataFrame:
 
 
 def merged(writes: DataFrame) -> DataFrame:
-    """One row per signal, day and key, which stands for all its writes."""
+    """One row per signal, day and key, which stands for all its writes.
+
+    Deal the writes out by ``POINT`` before: they are smaller than what a task
+    would keep of them, and few points have several.
+    """
     own = F.struct("run", "source_file", "pos")
 
     def latest(value: str) -> Column:
         place = F.coalesce(F.col(f"earlier.{value}"), own)
         return F.max(F.when(F.col(value).isNotNull(), F.struct(place.alias("place"), F.col(value).alias("value")))).alias(value)
 
-    rows = writes.groupBy("signal", "day", *KEY).agg(F.max(own).alias("last"), F.min("first_run").alias("first_run"), *[latest(v) for v in VALUES])
+    rows = writes.groupBy(*POINT).agg(F.max(own).alias("last"), F.min("first_run").alias("first_run"), *[latest(v) for v in VALUES])
     earlier = [F.when(F.col(f"{v}.place") != F.col("last"), F.col(f"{v}.place")).alias(v) for v in VALUES]
     return rows.select("user_id", "device_address", ns_to_ts(F.col("ts_ns")).alias("ts"), "ts_ns", *[F.col(f"{v}.value").alias(v) for v in VALUES],
                        "last.*", "first_run", F.struct(*earlier).alias("earlier"), "signal", "day")
@@ -69,9 +77,7 @@ class SignalStore:
         self.points, self.summaries = FolderTable(spark, f"{root}/points"), f"{root}/summary"
 
     def _write(self, rows: DataFrame, commit: str) -> None:
-        # Days of very different sizes get files of one size, in the order that readers filter by.
-        rows.hint("rebalance", "signal", "day").sortWithinPartitions("signal", "day", "user_id", "ts_ns") \
-            .write.mode("overwrite").partitionBy("signal", "day").parquet(f"{self.points.root}/commit={commit}")
+        rows.sortWithinPartitions(*POINT).write.mode("overwrite").partitionBy("signal", "day").parquet(f"{self.points.root}/commit={commit}")
 
     def append(self, writes: DataFrame) -> None:
         """Add writes with the columns of ``store_rows``, and ``run`` if runs order them.
@@ -82,8 +88,9 @@ class SignalStore:
         run = F.col("run") if "run" in writes.columns else empty.cast("timestamp")
         earlier = empty.cast(f"struct<{','.join(f'{v}:{PLACE}' for v in VALUES)}>")
         ts = ns_to_ts(F.col("ts_ns"))
-        self._write(writes.select("user_id", "device_address", ts.alias("ts"), "ts_ns", *VALUES, run.alias("run"), "source_file", "pos",
-                                  run.alias("first_run"), earlier.alias("earlier"), "signal", utc_date(ts).alias("day")), commit)
+        rows = writes.select("user_id", "device_address", ts.alias("ts"), "ts_ns", *VALUES, run.alias("run"), "source_file", "pos",
+                             run.alias("first_run"), earlier.alias("earlier"), "signal", utc_date(ts).alias("day"))
+        self._write(rows.hint("rebalance", "signal", "day"), commit)  # days of very different sizes get files of one size
         added = self.spark.read.schema(POINTS).option("basePath", self.points.root).parquet(f"{self.points.root}/commit={commit}")
         added.groupBy("signal", "user_id", "day").agg(F.count("*").alias("n_writes")) \
             .coalesce(1).write.mode("overwrite").parquet(f"{self.summaries}/commit={commit}")
@@ -103,9 +110,12 @@ class SignalStore:
         state = self.points.state()
         several = [name for name, commits in state.get("folders", {}).items() if len(commits) > 1]
         if several:
-            commit = self.points.new_commit()
-            self._write(merged(self._read(state, several)), commit)
+            commit, writes = self.points.new_commit(), self._read(state, several)
+            # Equal ranges in the order of the files: the writes move once, and merged rows are written where they are made.
+            n_tasks = max(self.spark.sparkContext.defaultParallelism, -(-writes.count() // ROWS_PER_TASK))
+            self._write(merged(writes.repartitionByRange(n_tasks, *POINT)), commit)
             state["folders"].update(dict.fromkeys(several, [commit]))
+            state.setdefault("merged", {}).update(dict.fromkeys(several, commit))
             self.points.publish(state)
 
     def _read(self, state: dict, names: Iterable[str]) -> DataFrame:
@@ -117,16 +127,26 @@ class SignalStore:
             return self.spark.createDataFrame([], POINTS)
         return self.spark.read.schema(POINTS).option("basePath", root).parquet(*paths)
 
+    def _names(self, state: dict, signal: str | None, days: Iterable[dt.date] | None) -> list[str]:
+        wanted = None if days is None else {str(d) for d in days}
+        return [name for name in sorted(state.get("folders", {})) if signal in (None, name.split("/")[0])
+                and (wanted is None or name.split("/")[1] in wanted)]
+
     def writes(self, signal: str | None = None, days: Iterable[dt.date] | None = None) -> DataFrame:
         """All writes, merged ones as one row; only of a signal or of some days if given."""
         state = self.points.state()
-        wanted = None if days is None else {str(d) for d in days}
-        return self._read(state, [name for name in sorted(state.get("folders", {})) if signal in (None, name.split("/")[0])
-                                  and (wanted is None or name.split("/")[1] in wanted)])
+        return self._read(state, self._names(state, signal, days))
 
     def current(self, signal: str | None = None, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The current points, with the first run that wrote each and, as ``run``, the last one."""
-        return merged(self.writes(signal, days))
+        state = self.points.state()
+        names = self._names(state, signal, days)
+        ready = [name for name in names if state["folders"][name] == [state.get("merged", {}).get(name)]]
+        rest = sorted(set(names) - set(ready))
+        points = [self._read(state, ready).drop("commit")] if ready else []
+        if rest or not ready:
+            points.append(merged(self._read(state, rest).repartition(*POINT)))
+        return reduce(DataFrame.unionByName, points)
 
     def _summary(self, commits: list[str]) -> DataFrame:
         if not commits:

@@ -25,7 +25,7 @@ from wearlytics.operators.quality import daily_field_counts
 from wearlytics.plans.rebuild import run_points
 from wearlytics.settings import STORE_FIELDS
 from wearlytics.sources.commits import FolderTable
-from wearlytics.sources.signal_store import SignalStore, merged, signal_rows
+from wearlytics.sources.signal_store import POINT, SignalStore, merged, signal_rows
 from wearlytics.sources.tables import spread
 from wearlytics.streaming.sources import read_days, write_days
 
@@ -37,7 +37,7 @@ ONE_DAY = dt.timedelta(days=1)
 
 def _counts(store: SignalStore, days: list[dt.date]) -> DataFrame:
     """Counts of the given days over the points that landed before each was over."""
-    in_time = merged(store.writes(days=days).where(utc_date(F.col("run")) <= F.col("day")))
+    in_time = merged(store.writes(days=days).where(utc_date(F.col("run")) <= F.col("day")).repartition(*POINT))
     return daily_field_counts({signal: signal_rows(in_time, signal) for signal in STORE_FIELDS})
 
 
