@@ -82,7 +82,8 @@ def contamination(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8
     texts.  Rows without an id are left out.  Repeated rows give one result.
     """
     item_words = stored(items.where("item_id is not null").select("item_id", words(F.col("text")).alias("words")).distinct(), "items")
-    doc_rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), words(F.col("text")).alias("words"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    doc_rows = texts.select("doc_id", "version", words(F.col("text")).alias("words"))
     hits = []
     for n, step, shortest in WINDOWS:
         longest = min([w[2] for w in WINDOWS if w[2] > shortest], default=None)
@@ -103,7 +104,10 @@ def contamination(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8
     item_sets = item_words.where(F.size("words") >= SHINGLE).select(
         "item_id", F.size("words").alias("n_words"), shingles(F.col("words")).alias("item_shingles"))
     under = F.slice("words", F.greatest("word", F.lit(0)) + 1, F.col("n_words") + F.least("word", F.lit(0)))
-    compared = (doc_rows.join(placed, ["doc_id", "version"]).join(lookup(item_sets), "item_id")
+    # Texts take less room in a shuffle than their words, so they are split again behind it, once for all their places.
+    places = placed.groupBy("doc_id", "version").agg(F.collect_list(F.struct("item_id", "word")).alias("places"))
+    met = texts.join(places, ["doc_id", "version"]).select("doc_id", words(F.col("text")).alias("words"), "places")
+    compared = (met.select("doc_id", "words", F.inline("places")).join(lookup(item_sets), "item_id")
                 .select("doc_id", "item_id", "word", "item_shingles", under.alias("passage")).where(F.size("passage") >= SHINGLE)
                 .select("doc_id", "item_id", "word", similarity(shingles(F.col("passage")), F.col("item_shingles")).alias("similarity")))
     best = F.max(F.struct("similarity", (-F.col("word")).alias("back"))).alias("best")
