@@ -34,6 +34,7 @@ from wearlytics.llm.tokens import text_batches
 HIDDEN = 24
 END, TAIL = 0, 1  # token numbers: the end of a text, and all words without an output
 STREAMS, STREAM_TOKENS, STEPS = 1024, 128, 16  # training: texts side by side, and steps of backpropagation
+CACHED = 1 << 11  # tokens whose chances are worked out at a time, so that they stay in the processor's cache
 SCORED_TOKENS = 1 << 15  # scored at a time, over all texts side by side
 RATE = 0.008
 WARM_UP_TEXTS = 2000
@@ -52,7 +53,7 @@ class Network:
         share = np.cumsum(counts[2:]) / max(counts[2:].sum(), 1)
         n_classes = math.isqrt(len(counts)) + 1  # classes are then as many as the words that a token meets in its own
         self.class_of = np.concatenate([[0, 1], 2 + np.minimum((share * n_classes).astype(np.int64), n_classes - 1)])
-        self.class_of = np.unique(self.class_of, return_inverse=True)[1]
+        self.class_of = np.unique(self.class_of, return_inverse=True)[1].astype(np.int16)  # short numbers sort faster
         self.first = np.concatenate([[0], np.flatnonzero(np.diff(self.class_of)) + 1, [len(counts)]])
         in_class = np.add.reduceat(counts, self.first[:-1])
         n, k, h = len(counts), len(in_class), HIDDEN
@@ -65,52 +66,58 @@ class Network:
                         "word_bias": np.log(counts / in_class[self.class_of]).astype(np.float32)}
 
     def run(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States (steps, texts, hidden) after reading ``tokens`` (steps, texts), and what went on inside."""
+        """States (steps, texts, hidden) after reading ``tokens`` (steps, texts), and what went on inside.
+
+        Inside, texts are columns: each part of the gates is then one stretch of memory.
+        """
         w, h = self.weights, HIDDEN
-        inputs, states, inside = w["inputs"][tokens], np.empty((*tokens.shape, h), dtype=np.float32), []
+        state, states, inside = state.T, np.empty((*tokens.shape, h), dtype=np.float32), []
         for t in range(len(tokens)):
-            state = state * (tokens[t] != END)[:, None]  # a new text starts afresh
-            from_state = state @ w["state"]
-            gates = 1 / (1 + np.exp(-(inputs[t, :, :2 * h] + from_state[:, :2 * h])))
-            keep, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(inputs[t, :, 2 * h:] + reset * from_state[:, 2 * h:])
-            inside.append((state, from_state[:, 2 * h:], keep, reset, new))
+            state = state * (tokens[t] != END)  # a new text starts afresh
+            inputs, from_state = np.ascontiguousarray(w["inputs"][tokens[t]].T), w["state"].T @ state
+            gates = inputs[:2 * h]
+            gates += from_state[:2 * h]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            keep, reset, new = gates[:h], gates[h:], inputs[2 * h:]
+            new += reset * from_state[2 * h:]
+            np.tanh(new, out=new)
+            inside.append((state, from_state[2 * h:], keep, reset, new))
             state = new + keep * (state - new)
-            states[t] = state
+            states[t] = state.T
         return states, inside
 
     def predict(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probability of each target after its state; with ``grads``, adds to them and returns the states' gradient."""
         w, classes = self.weights, self.class_of[targets]
-        logits = states @ w["class"] + w["class_bias"]
-        chances = np.exp(logits - logits.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
-        rows = np.arange(len(targets))
-        score = np.log(chances[rows, classes] + 1e-30)
-        back = None
-        if grads is not None:
-            chances[rows, classes] -= 1
-            grads["class"] += states.T @ chances
-            grads["class_bias"] += chances.sum(axis=0)
-            back = chances @ w["class"].T
         order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(len(self.first)))
+        states, classes, own = states[order], classes[order], (targets - self.first[classes])[order]
+        cuts = np.searchsorted(classes, np.arange(len(self.first)))
+        score, back = np.empty(len(targets), dtype=np.float32), None if grads is None else np.empty_like(states)
+        for start in range(0, len(targets), CACHED):
+            at = slice(start, start + CACHED)
+            chances, columns = _softmax(w["class"].T @ states[at].T, w["class_bias"]), np.arange(len(states[at]))
+            score[at] = np.log(chances[classes[at], columns] + 1e-30)
+            if grads is not None:
+                chances[classes[at], columns] -= 1
+                grads["class"] += (chances @ states[at]).T
+                grads["class_bias"] += chances.sum(axis=1)
+                back[at] = chances.T @ w["class"].T
         for k, (a, b) in enumerate(zip(self.first, self.first[1:])):
-            at = order[cuts[k]:cuts[k + 1]]
-            if b - a < 2 or not len(at):
+            at = slice(cuts[k], cuts[k + 1])
+            if b - a < 2 or cuts[k] == cuts[k + 1]:
                 continue
-            of_class, own = states[at], targets[at] - a
-            logits = of_class @ w["word"][a:b].T + w["word_bias"][a:b]
-            chances = np.exp(logits - logits.max(axis=1, keepdims=True))
-            chances /= chances.sum(axis=1, keepdims=True)
-            rows = np.arange(len(at))
-            score[at] += np.log(chances[rows, own] + 1e-30)
+            chances, columns = _softmax(w["word"][a:b] @ states[at].T, w["word_bias"][a:b]), np.arange(cuts[k + 1] - cuts[k])
+            score[at] += np.log(chances[own[at], columns] + 1e-30)
             if grads is not None:
-                chances[rows, own] -= 1
-                grads["word"][a:b] += chances.T @ of_class
-                grads["word_bias"][a:b] += chances.sum(axis=0)
-                back[at] += chances @ w["word"][a:b]
-        return score, back
+                chances[own[at], columns] -= 1
+                grads["word"][a:b] += chances @ states[at]
+                grads["word_bias"][a:b] += chances.sum(axis=1)
+                back[at] += chances.T @ w["word"][a:b]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return score[place], None if back is None else back[place]
 
     def gradients(self, tokens: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[float, dict, np.ndarray]:
         """Mean log probability of a window, the gradients of its negative, and the last state."""
@@ -119,22 +126,23 @@ class Network:
         states, inside = self.run(tokens, state)
         score, back = self.predict(states.reshape(-1, h), targets.ravel(), grads)
         back = back.reshape(states.shape)
-        to_inputs, to_state = np.empty((*tokens.shape, 3 * h), dtype=np.float32), np.empty((*tokens.shape, 3 * h), dtype=np.float32)
-        later = np.zeros_like(state)
+        to_inputs, to_state = np.empty((3 * h, *tokens.shape), dtype=np.float32), np.empty((3 * h, tokens.shape[1]), dtype=np.float32)
+        later = np.zeros_like(state.T)
         for t in range(len(tokens) - 1, -1, -1):
             before, candidate, keep, reset, new = inside[t]
-            d = back[t] + later
+            d = back[t].T + later
             d_new = d * (1 - keep) * (1 - new * new)
-            to_inputs[t, :, :h] = to_state[t, :, :h] = d * (before - new) * keep * (1 - keep)
-            to_inputs[t, :, h:2 * h] = to_state[t, :, h:2 * h] = d_new * candidate * reset * (1 - reset)
-            to_inputs[t, :, 2 * h:] = d_new
-            to_state[t, :, 2 * h:] = d_new * reset
-            later = (d * keep + to_state[t] @ w["state"].T) * (tokens[t] != END)[:, None]
-        earlier = np.concatenate([i[0] for i in inside])
-        grads["state"] += earlier.T @ to_state.reshape(-1, 3 * h)
+            to_state[:h] = d * (before - new) * keep * (1 - keep)
+            to_state[h:2 * h] = d_new * candidate * reset * (1 - reset)
+            to_state[2 * h:] = d_new
+            to_inputs[:, t] = to_state
+            to_state[2 * h:] *= reset
+            grads["state"] += before @ to_state.T
+            later = (d * keep + w["state"] @ to_state) * (tokens[t] != END)
         order = np.argsort(tokens.ravel(), kind="stable")
-        used, starts = np.unique(tokens.ravel()[order], return_index=True)
-        grads["inputs"][used] = np.add.reduceat(to_inputs.reshape(-1, 3 * h)[order], starts)
+        read = tokens.ravel()[order]
+        starts = np.flatnonzero(np.concatenate([[True], read[1:] != read[:-1]]))
+        grads["inputs"][read[starts]] = np.array([np.add.reduceat(part[order], starts) for part in to_inputs.reshape(3 * h, -1)]).T
         for value in grads.values():
             value /= tokens.size
         return float(score.mean()), grads, states[-1]
@@ -154,10 +162,19 @@ class Network:
             for at in range(0, len(tokens), STEPS):
                 _, grads, state = self.gradients(tokens[at:at + STEPS], targets[at:at + STEPS], state)
                 step += 1
-                for name, grad in grads.items():
-                    mean[name] += 0.1 * (grad - mean[name])
-                    spread[name] += 0.01 * (grad * grad - spread[name])
-                    self.weights[name] -= RATE * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(spread[name] / (1 - 0.99 ** step)) + 1e-6)
+                for name, change in grads.items():  # each gradient becomes the change of its weights, in its place
+                    mean[name] *= 0.9
+                    mean[name] += 0.1 * change
+                    spread[name] *= 0.99
+                    change *= change
+                    change *= 0.01
+                    spread[name] += change
+                    np.sqrt(spread[name], out=change)
+                    change *= (1 - 0.99 ** step) ** -0.5
+                    change += 1e-6
+                    np.divide(mean[name], change, out=change)
+                    change *= RATE / (1 - 0.9 ** step)
+                    self.weights[name] -= change
         return n_tokens
 
     def log_probability(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -185,6 +202,15 @@ class Network:
         return out
 
 
+def _softmax(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Probabilities down each column of ``logits``, in their place."""
+    logits += bias[:, None]
+    logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=0)
+    return logits
+
+
 def _rows(batches: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every token once as a target, below the token before it: two arrays with a column for each row."""
     left = np.zeros(0, dtype=np.int64)
