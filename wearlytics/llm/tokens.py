@@ -11,6 +11,8 @@ import pandas as pd
 
 ODD_SPACE = re.compile(r" (?=\s|\Z)")
 WORD_START = re.compile(r"(?= \S)")
+STOPS = ".,;:!?"
+MARK = " |"  # a word with one id of its own
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -24,8 +26,9 @@ class TextEncoder:
     The tokenizers served here never join characters across the start of a
     word, that is before a space that a visible character follows.  A text's
     ids are therefore its pieces' ids in a row, and each distinct piece is
-    encoded once while it stays in the cache.  Special-token strings in a text
-    are ordinary text.  Null is taken as an empty text.
+    encoded once while it stays in the cache.  Nor do they join a letter with
+    a stop behind it, so a word is the same with and without one.  Special-token
+    strings in a text are ordinary text.  Null is taken as an empty text.
     """
 
     def __init__(self, path: str, cache_size: int = 1_500_000):
@@ -33,39 +36,51 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark_id, mark = max(self.tokenizer.get_added_tokens_decoder().items())
-        self.mark = mark.content
+        self.tokenizer.encode_special_tokens = True
+        self.mark_id, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.stops = {stop: self._ids(stop) for stop in STOPS}
+        normalizer = self.tokenizer.normalizer
+        self.folds = normalizer is not None and normalizer.normalize_str("A\nB") == "a b"  # capitals and line ends make no difference
         self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.cache) + len(pieces) > self.cache_size:
+    def _ids(self, piece: str) -> bytes:
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.cache) + 2 * len(pieces) > self.cache_size:
             self.cache.clear()
-        plain = [p for p in pieces if "<|" not in p]
-        if plain:  # encoded together, with a special token between them to tell them apart
-            self.tokenizer.encode_special_tokens = False
-            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+        stopped = [p for p in pieces if p[-1:] in self.stops and "a" <= p[-2:-1].lower() <= "z"]
+        self._encode_new(pieces.difference(stopped) | {p[:-1] for p in stopped if p[:-1] not in self.cache})
+        for piece in stopped:
+            self.cache[piece] = self.cache[piece[:-1]] + self.stops[piece[-1]]
+
+    def _encode_new(self, pieces: set[str]) -> None:
+        words = [p for p in pieces if p[:1] == " " and "|" not in p]
+        if words:  # encoded together, with a word between them that none of them holds
+            ids = np.array(self.tokenizer.encode_batch_fast([MARK.join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
             data, at = ids.tobytes(), 0
-            for piece, end in zip(plain, [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]):
-                self.cache[piece] = data[4 * at:4 * end]
-                at = end + 1
-        self.tokenizer.encode_special_tokens = True
-        for piece in pieces if len(plain) < len(pieces) else []:
-            if "<|" in piece:
-                self.cache[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            for word, end in zip(words, [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), len(data)]):
+                self.cache[word] = data[at:end]
+                at = end + 4
+        for piece in pieces if len(words) < len(pieces) else []:
+            if piece[:1] != " " or "|" in piece:
+                self.cache[piece] = self._ids(piece)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for text in texts:
             if not text:
                 yield b""
                 continue
+            if self.folds and text.isascii():
+                text = text.lower().replace("\n", " ")
             if ODD_SPACE.search(text) or "\0" in text:
                 pieces = WORD_START.split(text)
             else:
                 pieces = text.replace(" ", "\0 ").split("\0")
             found = list(map(self.cache.get, pieces))
             if None in found:
-                self._learn(list({p for p, ids in zip(pieces, found) if ids is None}))
+                self._learn({p for p, ids in zip(pieces, found) if ids is None})
                 found = [self.cache[p] if ids is None else ids for p, ids in zip(pieces, found)]
             yield b"".join(found)
 
