@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,35 @@ def test_index_lists_every_phrase_once(size):
     want = Counter(tuple(words[i:i + k].tolist()) for k in range(1, 6) for i in range(size - k + 1))
     got = [(tuple(w), n) for found, counts in WordIndex(words, 5).phrases() for w, n in zip(found.tolist(), counts.tolist())]
     assert len(dict(got)) == len(got) and dict(got) == {w: n for w, n in want.items() if 0 not in w}
+
+
+@pytest.mark.parametrize("size", [0, 1, 7, 2000])
+def test_index_lists_one_window_for_each_word(size):
+    words = RNG.integers(0, 4, size).tolist()
+    want = Counter(tuple(words[i:(words + [0]).index(0, i)][:5]) for i in range(size) if words[i])
+    got = [(tuple(w), n) for found, counts in WordIndex(np.array(words, dtype=np.int64), 5).windows() for w, n in zip(found.tolist(), counts.tolist())]
+    assert len(dict(got)) == len(got) and dict(got) == want
+
+
+@pytest.mark.parametrize("distinct", [0, 5000, 40_000, 3_000_000])
+def test_packed_windows_sort_like_their_words(distinct):
+    packing, windows = phrases.Packing(distinct), RNG.integers(0, distinct + 1, (500, 5))
+    windows[:250, :2] = distinct
+    rows = pd.DataFrame(packing.packed(windows)).sort_values(packing.columns)
+    assert packing.unpacked(rows).tolist() == sorted(windows.tolist())
+
+
+def test_no_pass_lists_more_rows_than_words(spark, monkeypatch):
+    """Also where nearly every pair of words is frequent."""
+    bodies = [("en", " ".join(f"w{i}" for i in RNG.integers(0, 12, 500))) for _ in range(16)]
+    frame, listed = spark.createDataFrame(bodies, "lang string, text string").coalesce(1), []
+    run = type(frame).mapInPandas
+
+    def counted(*args):
+        found = run(*args)
+        listed.append(found.count())
+        return found
+
+    monkeypatch.setattr(type(frame), "mapInPandas", counted)
+    assert phrases.collocations(frame, 15).count() > 0
+    assert max(listed) <= 16 * 500

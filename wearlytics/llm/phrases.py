@@ -1,13 +1,13 @@
 """Phrases whose words occur together far more often than apart, by language.
 
-The texts are read in three passes, each over all of them.  A phrase is never
-more frequent than its parts, so the first two passes find the words and the
-pairs of words that are frequent enough; others end a phrase.  Both sets are
-passed on as bitmaps of fixed size.  Two keys may share a bit: that costs work,
-and changes no count.
-
-In the last pass every task indexes what is left of its texts shard by shard
-(``word_index``) and lists the phrases there with their counts, which Spark adds up.
+The texts are read twice.  The first pass counts the words.  A phrase is never
+more frequent than its words, so words that are too rare end a phrase.
+
+In the second pass every task indexes its texts shard by shard (``word_index``)
+and lists one window for each place: the words from there on, five at most.
+Spark sorts the windows of all texts.  Every phrase then is the beginning of
+neighbouring windows, and is counted there.  However many phrases are frequent,
+no more windows are listed than there are words.
 """
 
 from __future__ import annotations
@@ -17,48 +17,75 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearlytics.llm.common import UPPER, stored
-from wearlytics.llm.repetition import MULTIPLIER, mixed
 from wearlytics.llm.word_index import WordIndex
 from wearlytics.operators.joins import lookup
 
 MAX_WORDS = 5
 SHARD_BYTES = 1 << 24
-BITMAP_BITS = 1 << 26
-PAGE_BITS = 1 << 15  # bits in one piece of a bitmap, as Spark builds it
+INDEX_BYTES = 1 << 22  # an index takes some 50 times the memory of its texts
+BOUNDS_WORDS = 2_000_000  # about so many words decide how the sorting is dealt out
 # Characters that end a piece of text; phrases do not reach across them.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 # Lower-cases A-Z and makes every end a full stop.
 PLAIN = bytes.maketrans(UPPER.encode() + ENDS, UPPER.lower().encode() + b"." * len(ENDS))
-WORDS = "lang string, phrase string, n_words int, n long, key long"
-PAIRS = "key long, n long"
 PHRASES = "lang string, phrase string, n_words int, n long"
 
 
-class Bitmap:
-    """A set of 64-bit keys in a fixed number of bits; it may hold more than was put in."""
+class Packing:
+    """Windows of words with numbers up to ``distinct`` as few longs that sort in the same order."""
 
-    def __init__(self, keys: DataFrame):
-        bit = F.pmod("key", F.lit(BITMAP_BITS))
-        pages = keys.groupBy(F.call_function("div", bit, F.lit(PAGE_BITS)).alias("page")) \
-            .agg(F.bitmap_construct_agg(F.pmod("key", F.lit(PAGE_BITS))).alias("bits"))
-        bits = np.zeros((BITMAP_BITS // PAGE_BITS, PAGE_BITS // 8), dtype=np.uint8)
-        for row in pages.collect():
-            bits[row["page"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-        self.shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
+    def __init__(self, distinct: int):
+        self.bits = max(1, distinct.bit_length())
+        self.in_long = min(MAX_WORDS, 63 // self.bits)
+        self.columns = [f"words_{i}" for i in range(-(-MAX_WORDS // self.in_long))]
 
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        """Which of the keys are in the set."""
-        bit = keys.view(np.uint64) % np.uint64(BITMAP_BITS)
-        return (self.shared.value[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    def _place(self, i: int) -> tuple[str, int]:
+        """Column and lowest bit of a window's word i."""
+        return self.columns[i // self.in_long], self.bits * (self.in_long - 1 - i % self.in_long)
 
+    def packed(self, windows: np.ndarray) -> dict[str, np.ndarray]:
+        columns = {c: np.zeros(len(windows), dtype=np.int64) for c in self.columns}
+        for i in range(windows.shape[1]):
+            column, bit = self._place(i)
+            columns[column] |= windows[:, i] << bit
+        return columns
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * MULTIPLIER + second)
+    def unpacked(self, frame: pd.DataFrame) -> np.ndarray:
+        """The rows of word numbers, filled up with 0."""
+        places = [self._place(i) for i in range(MAX_WORDS)]
+        return np.column_stack([(frame[column].to_numpy() >> bit) & ((1 << self.bits) - 1) for column, bit in places])
+
+
+class Vocabulary:
+    """The words of all languages, numbered from 1; those of one language follow each other."""
+
+    def __init__(self, words: DataFrame):
+        found = words.select("lang", F.col("phrase").cast("binary").alias("phrase")).toArrow().sort_by("lang")
+        self.words = pa.concat_arrays([pa.array([], pa.binary()), *found["phrase"].chunks])
+        sizes = found.group_by("lang").aggregate([([], "count_all")]).sort_by("lang")
+        self.langs = sizes["lang"].to_pylist()
+        self.starts = np.cumsum([0, *sizes["count_all"].to_pylist()])
+
+    def numbers(self, lang: str, words: list[bytes]) -> np.ndarray:
+        """The number of each word; 0 for others."""
+        if lang not in self.langs:
+            return np.zeros(len(words), dtype=np.int64)
+        start, end = self.starts[self.langs.index(lang):][:2].tolist()
+        at = pc.index_in(pa.array(words, pa.binary()), self.words.slice(start, end - start))
+        return pc.fill_null(pc.add(at.cast(pa.int64()), start + 1), 0).to_numpy()
+
+    def named(self, phrases: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        """Phrases of one length, in words."""
+        langs = [self.langs[i] for i in np.searchsorted(self.starts, phrases[:, 0]) - 1]
+        words = [self.words.take(pa.array(column - 1)).to_pylist() for column in phrases.T]
+        names = [b" ".join(phrase).decode("utf-8", "surrogatepass") for phrase in zip(*words)]
+        return pd.DataFrame({"lang": langs, "phrase": names, "n_words": phrases.shape[1], "n": n})
 
 
 class Shard:
@@ -68,48 +95,25 @@ class Shard:
         known: dict[bytes, int] = defaultdict(lambda: len(known))
         tokens = b".".join([b"", *texts]).replace(b".", b" . ").split()  # begins with an end, which gets id 0
         self.lang, self.ids = lang, np.fromiter(map(known.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-        seed = xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass"))
         self.names = list(known)
-        self.keys = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in self.names), dtype=np.uint64, count=len(known))
 
-    def words(self) -> pd.DataFrame:
+    def counts(self) -> pd.DataFrame:
         """Each word with its count, and a row without phrase for all of them."""
         n = np.bincount(self.ids)[1:]
         names = [w.decode("utf-8", "surrogatepass") for w in self.names[1:]]
-        return pd.DataFrame({"lang": self.lang, "phrase": [None, *names], "n_words": [0] + [1] * len(n),
-                             "n": np.concatenate([[n.sum()], n]), "key": np.concatenate([[0], self.keys[1:].view(np.int64)])})
-
-    def _near(self, words: Bitmap) -> np.ndarray:
-        """Whether each word and the next one are frequent and in one piece."""
-        usable = words.holds(self.keys)
-        usable[0] = False
-        return usable[self.ids[:-1]] & usable[self.ids[1:]]
-
-    def _pairs(self, at: np.ndarray) -> np.ndarray:
-        return pair_keys(self.keys[self.ids[at]], self.keys[self.ids[at + 1]])
-
-    def pairs(self, words: Bitmap) -> pd.DataFrame:
-        """Each pair of frequent words, by its key."""
-        keys, n = np.unique(self._pairs(np.flatnonzero(self._near(words))), return_counts=True)
-        return pd.DataFrame({"key": keys.view(np.int64), "n": n})
-
-    def phrases(self, words: Bitmap, pairs: Bitmap) -> Iterator[pd.DataFrame]:
-        """Each phrase made of frequent pairs."""
-        near = self._near(words)
-        at = np.flatnonzero(near)
-        near[at] = pairs.holds(self._pairs(at))
-        # Keep the runs of linked words, each followed by an end.
-        linked = np.concatenate([near, [False]])
-        in_run = np.flatnonzero(linked | np.concatenate([[False], near]))
-        runs = np.insert(self.ids[in_run], np.flatnonzero(~linked[in_run]) + 1, 0)
-        for found, n in WordIndex(runs, MAX_WORDS).phrases():
+        return pd.DataFrame({"lang": self.lang, "phrase": [None, *names], "n_words": [0] + [1] * len(n), "n": np.concatenate([[n.sum()], n])})
+
+    def windows(self, words: Vocabulary, packing: Packing) -> Iterator[pd.DataFrame]:
+        """For each place the known words from there on, if two or more; equal windows once, with their count."""
+        ids = words.numbers(self.lang, self.names)[self.ids]
+        ids = ids[(ids > 0) | (np.concatenate([[0], ids[:-1]]) > 0)]  # one end after each run of words
+        for found, n in WordIndex(ids, MAX_WORDS).windows():
             if found.shape[1] > 1:
-                names = [b" ".join([self.names[w] for w in row]).decode("utf-8", "surrogatepass") for row in found.tolist()]
-                yield pd.DataFrame({"lang": self.lang, "phrase": names, "n_words": found.shape[1], "n": n})
+                yield pd.DataFrame({**packing.packed(found), "n": n})
 
 
-def _counted(texts: DataFrame, schema: str, count: Callable[[Shard], Iterator[pd.DataFrame]]) -> DataFrame:
-    """One pass over (lang, text): what ``count`` finds in each shard, added up."""
+def _by_shard(texts: DataFrame, schema: str, max_bytes: int, listed: Callable[[Shard], Iterator[pd.DataFrame]]) -> DataFrame:
+    """One pass over (lang, text): what ``listed`` finds in each shard."""
     def shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending, size = defaultdict(list), 0
         for frame in frames:
@@ -117,15 +121,64 @@ def _counted(texts: DataFrame, schema: str, count: Callable[[Shard], Iterator[pd
                 data = text.encode("utf-8", "surrogatepass").translate(PLAIN)
                 pending[lang].append(data)
                 size += len(data)
-                if size >= SHARD_BYTES:
+                if size >= max_bytes:
                     for found in pending.items():
-                        yield from count(Shard(*found))
+                        yield from listed(Shard(*found))
                     pending, size = defaultdict(list), 0
         for found in pending.items():
-            yield from count(Shard(*found))
+            yield from listed(Shard(*found))
+
+    return texts.mapInPandas(shards, schema)
+
+
+def _beginnings(windows: np.ndarray, n: np.ndarray, min_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(phrases, counts) of the phrases that sorted windows begin with, by length, if frequent.
+
+    The first and the last phrase of each length may go on in other windows, so they are given with any count.
+    """
+    changed = np.ones(len(windows), dtype=bool)
+    changed[1:] = windows[1:, 0] != windows[:-1, 0]
+    for length in range(2, MAX_WORDS + 1):
+        changed[1:] |= windows[1:, length - 1] != windows[:-1, length - 1]
+        starts = np.flatnonzero(changed)
+        counts = np.add.reduceat(n, starts)
+        wanted = counts >= min_count
+        wanted[[0, -1]] = True
+        wanted &= windows[starts, length - 1] > 0
+        yield windows[starts[wanted], :length], counts[wanted]
+
+
+def frequent_phrases(texts: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
+    """(lang, phrase, n_words, n) of all phrases of two to five known words that occur ``min_count`` times.
+
+    ``words`` are the known words in the same columns, and the number of all words in rows with ``n_words`` 0.
+    """
+    spark, vocabulary = texts.sparkSession, Vocabulary(words.where("n_words = 1"))
+    packing, shared = Packing(len(vocabulary.words)), spark.sparkContext.broadcast(vocabulary)
+    first = packing.columns[0]
+
+    def windows(some: DataFrame, bounds: list[float]) -> DataFrame:
+        def listed(shard: Shard) -> Iterator[pd.DataFrame]:
+            for found in shard.windows(shared.value, packing):
+                yield found.assign(part=np.searchsorted(bounds, found[first].to_numpy().astype(float), side="right"))
+
+        return _by_shard(some, ", ".join(f"{c} long" for c in [*packing.columns, "n", "part"]), INDEX_BYTES, listed)
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                for found, n in _beginnings(packing.unpacked(frame), frame["n"].to_numpy(), min_count):
+                    if len(found):
+                        yield shared.value.named(found, n)
 
-    by = [c.split()[0] for c in schema.split(", ") if c != "n long"]
-    return texts.mapInPandas(shards, schema).groupBy(by).agg(F.sum("n").alias("n"))
+    # Sorting with orderBy would list all windows twice, first to find where to part them.  Some texts tell that
+    # well enough; a bad guess makes parts uneven and changes no count.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = words.where("n_words = 0").agg(F.sum("n")).first()[0] or 1
+    some = windows(texts.sample(min(1.0, BOUNDS_WORDS / total), seed=1), [])
+    bounds = some.approxQuantile(first, [i / parts for i in range(1, parts)], 0.1 / parts)
+    return windows(texts, bounds).repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions(*packing.columns) \
+        .mapInPandas(count, PHRASES).groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def _first(phrase: str, n: F.Column) -> F.Column:
@@ -150,12 +203,10 @@ def collocations(docs: DataFrame, min_count: int = 100, cover_percent: int = 100
     is ``und``; missing texts have no words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    enough = F.col("n") >= min_count
-    words = stored(_counted(texts, WORDS, lambda shard: [shard.words()]).where(enough | (F.col("n_words") == 0)), "words")
-    frequent = Bitmap(words.where("n_words = 1"))
-    linked = Bitmap(_counted(texts, PAIRS, lambda shard: [shard.pairs(frequent)]).where(enough))
-    longer = stored(_counted(texts, PHRASES, lambda shard: shard.phrases(frequent, linked)).where(enough), "phrases")
-    counts = words.drop("key").unionByName(longer)
+    words = _by_shard(texts, PHRASES, SHARD_BYTES, lambda shard: [shard.counts()]).groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
+    words = stored(words.where((F.col("n") >= min_count) | (F.col("n_words") == 0)), "words")
+    longer = stored(frequent_phrases(texts, words, min_count), "phrases")
+    counts = words.unionByName(longer)
 
     # Each phrase of k words covers its first and its last k - 1; longer phrases need no look, as counts only fall.
     n_words = F.col("n_words")
